@@ -65,6 +65,11 @@ def latest_release(
     rows collapse. Implemented as ``max(struct(order..., carry...))`` per cell,
     an aggregate that Spark reduces map-side before the shuffle, so a cell
     re-delivered many times (or a hot area) never concentrates in one task.
+
+    A struct buffer makes this a sort-based aggregate. Area codes share long
+    prefixes, so the cell's 64-bit hash leads the grouping key: grouping by
+    (hash, cell) is the same grouping as by cell, but the sort then compares
+    on a near-unique long prefix instead of on six strings.
     """
     dims = list(dims)
     carry = list(carry)
@@ -73,7 +78,7 @@ def latest_release(
     columns = [c for c in cube.columns if c in dims or c in picked]
     return (
         complete_cells(cube, dims)
-        .groupBy(*dims)
+        .groupBy(F.xxhash64(*dims).alias("_cell_hash"), *dims)
         .agg(latest)
         .select(*[picked.get(c, F.col(c)) for c in columns])
     )

@@ -1,0 +1,270 @@
+"""The incremental jobs as streams.
+
+Each ``start_*`` function starts a streaming query (or two) and returns it;
+each ``*_stream`` job function runs the stream over a tables folder until it
+has drained everything (``availableNow``) and returns the resulting table.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from cubewright import schemas
+from cubewright.operators import cube as C
+from cubewright.operators import messages as M
+from cubewright.operators import panel as P
+from cubewright.operators import responses as R
+from cubewright.operators.report import population_report, sort_by_year
+from cubewright.session import job_dir, ship_python_code
+from cubewright.sources.tables import read_specs
+from cubewright.specs import POPULATION_MEASURE, DatasetSpec, panel_keys, panel_measures
+from cubewright.streaming.sources import read_landing
+from cubewright.streaming.upsert import read_table, replace_by_key
+
+
+def _trigger(writer, once: bool):
+    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
+
+
+# --------------------------------------------------------------------------
+# Population report over streaming serving rows.
+
+
+def start_report_stream(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Running male/female totals per year; the whole (small) report is rewritten each batch.
+
+    The running sums live in the stream's state store; the report has one row
+    per year, so complete mode keeps the output bounded by the year domain.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(out)
+
+    writer = population_report(stream).writeStream.outputMode("complete").foreachBatch(write)
+    return _trigger(writer.option("checkpointLocation", checkpoint), once).start()
+
+
+def population_report_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the serving table into the yearly report; return the final report."""
+    base = out or job_dir(spark, "population_report_stream", fresh=True)
+    stream = read_landing(spark, tables_dir, "population_data", files="population_data.parquet")
+    start_report_stream(stream, f"{base}/report", f"{base}/checkpoint").awaitTermination()
+    schema = "year bigint, male_population bigint, female_population bigint"
+    return sort_by_year(spark.read.schema(schema).parquet(f"{base}/report"))
+
+
+# --------------------------------------------------------------------------
+# Response envelopes decoded as they land.
+
+
+def start_envelope_stream(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append one row per data cell of each new successful response.
+
+    Copies of a response (same id) are dropped with streaming de-duplication,
+    whose state holds only the ids seen; the file sink commits each batch
+    exactly once through its metadata log, so a restart neither loses nor
+    repeats cells.
+    """
+    ok = stream.where(R.is_ok()).select("response_id", "request_id", "dataset", "body").dropDuplicates(["response_id"])
+    writer = R.envelope_cells(ok).writeStream.format("parquet").outputMode("append").option("path", out)
+    return _trigger(writer.option("checkpointLocation", checkpoint), once).start()
+
+
+def response_envelopes_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    base = out or job_dir(spark, "response_envelopes_stream", fresh=True)
+    stream = read_landing(spark, tables_dir, "cube_responses", files="cube_responses.parquet")
+    start_envelope_stream(stream, f"{base}/cells", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/cells")
+
+
+# --------------------------------------------------------------------------
+# Serving table kept current from the message queue.
+
+
+def start_serving_stream(
+    stream: DataFrame, out: str, checkpoint: str, once: bool = True, buckets: int = 64
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep one newest usable snapshot per shard in the serving table.
+
+    The newest message per shard is a streaming ``max(struct)`` aggregate, so
+    the state store holds one message per shard whatever order rows arrive
+    in. Each batch replaces the updated shards' rows in place. A second query
+    appends unusable messages (once per message id) to a quarantine table.
+    """
+    current = M.current_messages(stream)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_by_key(M.serving_rows(batch), f"{out}/serving", ["region_code"], buckets)
+
+    serving = _trigger(
+        current.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{checkpoint}/serving"),
+        once,
+    ).start()
+    poison = (
+        stream.select("message_id", "shard", "snapshot_id", M.message_shape().alias("reason"))
+        .where(F.col("reason") != "ok")
+        .dropDuplicates(["message_id"])
+    )
+    quarantine = _trigger(
+        poison.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{out}/quarantine")
+        .option("checkpointLocation", f"{checkpoint}/quarantine"),
+        once,
+    ).start()
+    return serving, quarantine
+
+
+def load_serving_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    base = out or job_dir(spark, "load_serving_stream", fresh=True)
+    stream = read_landing(spark, tables_dir, "panel_messages", files="panel_messages.parquet")
+    for q in start_serving_stream(stream, f"{base}/tables", f"{base}/checkpoint"):
+        q.awaitTermination()
+    return read_table(spark, f"{base}/tables/serving").select(*schemas.SERVING.fieldNames())
+
+
+# --------------------------------------------------------------------------
+# Age-eliminated cube totals kept current as deliveries stream in.
+
+TOTAL_KEYS = ["region", "civilstand", "kon", "ar"]
+TOTALS_SCHEMA = "region string, civilstand string, kon string, ar string, population bigint"
+CELL_STATE = T.StructType(
+    [
+        T.StructField("ages", T.ArrayType(T.StringType())),
+        T.StructField("published", T.ArrayType(T.LongType())),
+        T.StructField("deliveries", T.ArrayType(T.LongType())),
+        T.StructField("vals", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def _update_group_total(key, batches, state):
+    """Fold new rows of one (area, status, sex, year) group into its per-age cells.
+
+    The state holds, per age, the current release (publication time, delivery
+    id, figure); a newer release replaces it whenever it arrives. The group's
+    state is bounded by its number of ages, and rows arrive in Arrow batches.
+    """
+    if state.exists:
+        ages, published, deliveries, vals = state.get
+        current = pd.DataFrame({"alder": ages, "published": published, "delivery_id": deliveries, "val": vals})
+    else:
+        current = pd.DataFrame({"alder": [], "published": [], "delivery_id": [], "val": []})
+    for batch in batches:
+        current = pd.concat([current, batch[["alder", "published", "delivery_id", "val"]]], ignore_index=True)
+        current["published"] = current["published"].astype("int64")
+        current["delivery_id"] = current["delivery_id"].astype("int64")
+        # Latest publication, then larger delivery id, then larger figure (null smallest).
+        current["_has_val"] = current["val"].notna()
+        current = current.sort_values(["alder", "published", "delivery_id", "_has_val", "val"], na_position="first")
+        current = current.drop_duplicates("alder", keep="last").drop(columns="_has_val")
+    state.update(
+        (
+            current["alder"].tolist(),
+            current["published"].astype("int64").tolist(),
+            current["delivery_id"].astype("int64").tolist(),
+            [None if pd.isna(v) else v for v in current["val"].tolist()],
+        )
+    )
+    text = current["val"].dropna().astype(str).str.strip(" ")
+    counted = pd.to_numeric(text[text.str.fullmatch(r"[+-]?[0-9]+")], errors="coerce").dropna()
+    total = int(counted.astype("int64").sum()) if len(counted) else None
+    yield pd.DataFrame([{**dict(zip(TOTAL_KEYS, key)), "population": total}])
+
+
+def start_cube_totals_stream(stream: DataFrame, out: str, checkpoint: str, once: bool = True, buckets: int = 64) -> StreamingQuery:
+    """Totals over age per (area, civil status, sex, year), revised in place.
+
+    Cells are grouped by the total's key and folded into per-age state with
+    ``applyInPandasWithState``; every updated total is upserted by key into
+    the output table.
+    """
+    ship_python_code()
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    cells = C.complete_cells(stream.where(F.col("measure") == POPULATION_MEASURE)).select(
+        *TOTAL_KEYS,
+        "alder",
+        F.timestamp_diff("MICROSECOND", epoch, F.col("published_at")).alias("published"),
+        "delivery_id",
+        "val",
+    )
+    totals = cells.groupBy(*TOTAL_KEYS).applyInPandasWithState(
+        _update_group_total, TOTALS_SCHEMA, CELL_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_by_key(batch, out, TOTAL_KEYS, buckets)
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, once).start()
+
+
+def cube_totals_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    base = out or job_dir(spark, "cube_totals_stream", fresh=True)
+    stream = read_landing(spark, tables_dir, "population_cube", files="population_cube.parquet")
+    start_cube_totals_stream(stream, f"{base}/totals", f"{base}/checkpoint").awaitTermination()
+    return read_table(spark, f"{base}/totals").select(*TOTAL_KEYS, "population")
+
+
+# --------------------------------------------------------------------------
+# The area panel kept current as responses land.
+
+
+def _panel_all_columns(cells: DataFrame, specs: tuple[DatasetSpec, ...]) -> DataFrame:
+    panel = P.build_panel(cells, specs)
+    for m in panel_measures(specs):
+        if m not in panel.columns:
+            panel = panel.withColumn(m, F.lit(0).cast("long"))
+    return panel.select(*panel_keys(specs), *panel_measures(specs))
+
+
+def start_panel_stream(
+    stream: DataFrame, specs: tuple[DatasetSpec, ...], out: str, checkpoint: str, once: bool = True, buckets: int = 64
+) -> StreamingQuery:
+    """Upsert panel rows as newer successful fetches replace older ones.
+
+    The chosen response per request is a streaming ``max(struct)`` aggregate
+    (state: one body per request). Each batch re-decodes the updated
+    requests' bodies, replaces their cells in a cells table bucketed by area,
+    and rebuilds the panel of the touched buckets only.
+    """
+    chosen = (
+        stream.where(R.is_ok())
+        .groupBy("request_id")
+        .agg(F.max(F.struct("fetched_at", "response_id", "dataset", "body")).alias("_c"))
+        .select("request_id", "_c.response_id", "_c.dataset", "_c.fetched_at", "_c.body")
+    )
+    area = panel_keys(specs)[0]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        cells = R.unpack_cells(R.envelope_cells(batch), specs).checkpoint()
+        cells_path, panel_path = f"{out}/cells", f"{out}/panel"
+        updated = batch.select("request_id")
+        try:
+            old = spark.read.parquet(cells_path).join(updated, "request_id", "left_semi")
+        except AnalysisException:
+            old = None
+        replace_by_key(cells, cells_path, ["request_id"], buckets, bucket_keys=None)
+        touched_areas = cells.select(area)
+        if old is not None:
+            touched_areas = touched_areas.unionByName(old.select(area))
+        current = read_table(spark, cells_path).join(touched_areas.distinct(), area, "left_semi")
+        replace_by_key(_panel_all_columns(current, specs), panel_path, [area], buckets)
+
+    writer = chosen.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, once).start()
+
+
+def panel_upsert_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    base = out or job_dir(spark, "panel_upsert_stream", fresh=True)
+    specs = read_specs(spark, tables_dir)
+    stream = read_landing(spark, tables_dir, "cube_responses", files="cube_responses.parquet")
+    start_panel_stream(stream, specs, f"{base}/tables", f"{base}/checkpoint").awaitTermination()
+    return read_table(spark, f"{base}/tables/panel").select(*panel_keys(specs), *panel_measures(specs))
