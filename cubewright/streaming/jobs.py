@@ -246,16 +246,16 @@ def start_panel_stream(
         spark = batch.sparkSession
         cells = R.unpack_cells(R.envelope_cells(batch), specs).checkpoint()
         cells_path, panel_path = f"{out}/cells", f"{out}/panel"
-        updated = batch.select("request_id")
+        touched = cells.select(area)
         try:
-            old = spark.read.parquet(cells_path).join(updated, "request_id", "left_semi")
+            previous = spark.read.parquet(cells_path).join(batch.select("request_id"), "request_id", "left_semi")
+            touched = touched.unionByName(previous.select(area))
         except AnalysisException:
-            old = None
-        replace_by_key(cells, cells_path, ["request_id"], buckets, bucket_keys=None)
-        touched_areas = cells.select(area)
-        if old is not None:
-            touched_areas = touched_areas.unionByName(old.select(area))
-        current = read_table(spark, cells_path).join(touched_areas.distinct(), area, "left_semi")
+            pass
+        # Areas whose panel rows change, fixed before the cells are rewritten.
+        touched = touched.distinct().checkpoint()
+        replace_by_key(cells, cells_path, ["request_id"], buckets)
+        current = read_table(spark, cells_path).join(touched, area, "left_semi")
         replace_by_key(_panel_all_columns(current, specs), panel_path, [area], buckets)
 
     writer = chosen.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
