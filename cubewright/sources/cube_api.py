@@ -59,7 +59,7 @@ class FolderTransport:
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
 
     def post(self, request_id: int, url: str, payload: str) -> tuple[int | None, str | None, str | None]:
         path = os.path.join(self.folder, f"{request_id}.json")

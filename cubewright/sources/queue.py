@@ -27,6 +27,18 @@ from cubewright.session import ship_python_code
 MESSAGE_SCHEMA = "message_id string, shard string, batch int, record_count bigint, value string"
 
 
+def local_path(path: str) -> str:
+    """A folder queue lives on a file system every executor mounts; accept
+    plain paths and ``file:`` URIs, refuse other schemes."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"a folder queue needs a mounted path, not {path!r}")
+    return path
+
+
 def message_id(shard: str | None, batch: int | None, value: str) -> str:
     digest = hashlib.sha256()
     for part in (shard or "", str(batch or 1), value):
@@ -43,7 +55,7 @@ class SentMessages(WriterCommitMessage):
 
 class FolderQueueWriter(DataSourceWriter):
     def __init__(self, path: str):
-        self.path = path
+        self.path = local_path(path)
 
     def write(self, iterator) -> SentMessages:
         os.makedirs(self.path, exist_ok=True)
@@ -92,6 +104,7 @@ class FolderQueue(DataSource):
 
 def send_messages(messages: DataFrame, queue: str) -> None:
     """Send every row (``shard``, optional ``batch``, ``record_count``, ``value``) to the queue."""
+    local_path(queue)
     ship_python_code()
     messages.sparkSession.dataSource.register(FolderQueue)
     messages.write.format("folder_queue").mode("append").option("path", queue).save()
