@@ -7,6 +7,8 @@ has drained everything (``availableNow``) and returns the resulting table.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -148,36 +150,46 @@ def _update_group_total(key, batches, state):
     """Fold new rows of one (area, status, sex, year) group into its per-age cells.
 
     The state holds, per age, the current release (publication time, delivery
-    id, figure); a newer release replaces it whenever it arrives. The group's
-    state is bounded by its number of ages, and rows arrive in Arrow batches.
+    id, figure); a newer release replaces it whenever it arrives, ordered as
+    the batch job orders them (time, then delivery id, then figure with a
+    missing figure lowest). The state is bounded by the group's number of
+    ages, and rows arrive in Arrow batches, so memory stays bounded too.
     """
+    current: dict[str, tuple] = {}
     if state.exists:
         ages, published, deliveries, vals = state.get
-        current = pd.DataFrame({"alder": ages, "published": published, "delivery_id": deliveries, "val": vals})
-    else:
-        current = pd.DataFrame({"alder": [], "published": [], "delivery_id": [], "val": []})
+        for a, p, d, v in zip(ages, published, deliveries, vals):
+            current[a] = (int(p), int(d), v is not None, v)
     for batch in batches:
-        current = pd.concat([current, batch[["alder", "published", "delivery_id", "val"]]], ignore_index=True)
-        current["published"] = current["published"].astype("int64")
-        current["delivery_id"] = current["delivery_id"].astype("int64")
-        # Latest publication, then larger delivery id, then larger figure (null smallest).
-        current["_has_val"] = current["val"].notna()
-        current = current.sort_values(["alder", "published", "delivery_id", "_has_val", "val"], na_position="first")
-        current = current.drop_duplicates("alder", keep="last").drop(columns="_has_val")
+        cols = zip(
+            batch["alder"].tolist(),
+            batch["published"].tolist(),
+            batch["delivery_id"].tolist(),
+            batch["val"].tolist(),
+        )
+        for a, p, d, v in cols:
+            v = None if v is None or (isinstance(v, float) and v != v) else v
+            cand = (int(p), int(d), v is not None, v if v is not None else "")
+            old = current.get(a)
+            if old is None or cand > (old[0], old[1], old[2], old[3] if old[3] is not None else ""):
+                current[a] = (cand[0], cand[1], cand[2], v)
+    ages = sorted(current)
     state.update(
         (
-            current["alder"].tolist(),
-            current["published"].astype("int64").tolist(),
-            current["delivery_id"].astype("int64").tolist(),
-            [None if pd.isna(v) else v for v in current["val"].tolist()],
+            ages,
+            [current[a][0] for a in ages],
+            [current[a][1] for a in ages],
+            [current[a][3] for a in ages],
         )
     )
-    text = current["val"].dropna().astype(str).str.strip(" ")
-    counted = pd.to_numeric(text[text.str.fullmatch(r"[+-]?[0-9]+")], errors="coerce").dropna()
-    total = int(counted.astype("int64").sum()) if len(counted) else None
+    counted = [int(t) for t in (current[a][3].strip(" ") for a in ages if current[a][3] is not None) if _INTEGER.fullmatch(t)]
+    total = sum(counted) if counted else None
     yield pd.DataFrame([{**dict(zip(TOTAL_KEYS, key)), "population": total}])
 
 
+_INTEGER = re.compile(r"[+-]?[0-9]+")
+
+
 def start_cube_totals_stream(stream: DataFrame, out: str, checkpoint: str, once: bool = True, buckets: int = 64) -> StreamingQuery:
     """Totals over age per (area, civil status, sex, year), revised in place.
 
