@@ -27,7 +27,7 @@ from cubewright.session import job_dir, ship_python_code
 from cubewright.sources.tables import read_specs
 from cubewright.specs import POPULATION_MEASURE, DatasetSpec, panel_keys, panel_measures
 from cubewright.streaming.sources import read_landing
-from cubewright.streaming.upsert import read_table, replace_by_key
+from cubewright.streaming.upsert import read_matching, read_table, replace_by_key
 
 
 def _trigger(writer, once: bool):
@@ -242,9 +242,10 @@ def start_panel_stream(
     """Upsert panel rows as newer successful fetches replace older ones.
 
     The chosen response per request is a streaming ``max(struct)`` aggregate
-    (state: one body per request). Each batch re-decodes the updated
-    requests' bodies, replaces their cells in a cells table bucketed by area,
-    and rebuilds the panel of the touched buckets only.
+    (state: one body per request). Each batch decodes the updated requests'
+    bodies, replaces their cells in a cells table bucketed by area (a small
+    request -> area index finds where their old cells lie), and rebuilds the
+    panel rows of the touched areas only.
     """
     chosen = (
         stream.where(R.is_ok())
@@ -256,19 +257,23 @@ def start_panel_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        cells_path, index_path, panel_path = f"{out}/cells", f"{out}/requests", f"{out}/panel"
         cells = R.unpack_cells(R.envelope_cells(batch), specs).checkpoint()
-        cells_path, panel_path = f"{out}/cells", f"{out}/panel"
-        touched = cells.select(area)
+        index = cells.select("request_id", area).distinct()
         try:
-            previous = spark.read.parquet(cells_path).join(batch.select("request_id"), "request_id", "left_semi")
-            touched = touched.unionByName(previous.select(area))
+            previous = read_matching(spark, index_path, batch.select("request_id"), ["request_id"], buckets)
+            index = index.unionByName(previous.select("request_id", area))
         except AnalysisException:
             pass
-        # Areas whose panel rows change, fixed before the cells are rewritten.
-        touched = touched.distinct().checkpoint()
-        replace_by_key(cells, cells_path, ["request_id"], buckets)
-        current = read_table(spark, cells_path).join(touched, area, "left_semi")
-        replace_by_key(_panel_all_columns(current, specs), panel_path, [area], buckets)
+        # Areas whose panel rows change, fixed before any table is rewritten.
+        index = index.distinct().checkpoint()
+        touched = index.select(area).distinct()
+        replace_by_key(cells, cells_path, ["request_id"], buckets, bucket_keys=[area], remove=index)
+        replace_by_key(
+            cells.select("request_id", area).distinct(), index_path, ["request_id"], buckets, remove=index
+        )
+        current = read_matching(spark, cells_path, touched, [area], buckets)
+        replace_by_key(_panel_all_columns(current, specs), panel_path, [area], buckets, remove=touched)
 
     writer = chosen.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
