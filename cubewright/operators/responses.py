@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cubewright import schemas
 from cubewright.functions import integer_text, require, strip_bom
 from cubewright.functions.values import BOM
-from cubewright.specs import DatasetSpec, by_dataset, key_columns
+from cubewright.specs import MAX_DATASETS, DatasetSpec, by_dataset, key_columns
 
 OK = 200
 
@@ -189,7 +189,8 @@ def present_datasets(responses: DataFrame, specs: tuple[DatasetSpec, ...]) -> tu
     this reads only the tag and status columns; the answer is at most one row
     per catalogue entry.
     """
-    tags = {r[0] for r in responses.where(is_ok()).select("dataset").distinct().limit(len(specs) + 1000).collect()}
+    # One row per tag present in the data; the limit guards against a column of junk.
+    tags = {r[0] for r in responses.where(is_ok()).select("dataset").distinct().limit(MAX_DATASETS + 1).collect()}
     return tuple(s for s in specs if s.dataset in tags)
 
 

@@ -103,3 +103,20 @@ def report_from_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in SEXES],
     )
     return sort_by_year(out)
+
+
+# The cube's net-change measure (reported for the latest years only).
+NET_CHANGE_MEASURE = "BE0101N2"
+
+
+def cube_net_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net population change per area, sex and year from the current cells.
+
+    Summed over ages and every civil-status code; null when no figure of the
+    group counts. Figures may be negative.
+    """
+    cur = C.current_counts(_cube(spark, tables_dir), NET_CHANGE_MEASURE)
+    totals = C.eliminate_dimensions(cur, ["region", "kon", "ar"], alias="net_change")
+    return totals.select(
+        "region", F.col("kon").cast("long").alias("kon"), F.col("ar").cast("long").alias("ar"), "net_change"
+    )
