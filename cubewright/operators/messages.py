@@ -60,11 +60,12 @@ def explode_records(messages: DataFrame, carry: Sequence[str]) -> DataFrame:
 def poison_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages that cannot be loaded, with reason 'empty' or 'invalid'.
 
-    The shape is computed per row before the de-duplication by message id, so
-    the values themselves never cross a shuffle.
+    The shape is computed per row before the de-duplication, so the values
+    themselves never cross a shuffle; redelivered copies of a message carry
+    the same value and so give identical rows.
     """
     shaped = messages.select("message_id", "shard", "snapshot_id", message_shape().alias("reason"))
-    return shaped.where(F.col("reason") != "ok").dropDuplicates(["message_id"])
+    return shaped.where(F.col("reason") != "ok").distinct()
 
 
 def current_messages(messages: DataFrame) -> DataFrame:

@@ -32,23 +32,21 @@ def is_ok(status: str = "status") -> Column:
 def status_split(responses: DataFrame) -> DataFrame:
     """One row per distinct response id with ``ok`` (kept) or not (rejected).
 
-    The body is not read: column pruning keeps it out of the scan.
+    The body is not read: column pruning keeps it out of the scan. Rows equal
+    in response id are copies, so a ``distinct`` over the selected columns
+    removes them with a hash aggregate.
     """
-    return responses.select(
-        "response_id", "request_id", "dataset", "status", is_ok().alias("ok")
-    ).dropDuplicates(["response_id"])
+    return responses.select("response_id", "request_id", "dataset", "status", is_ok().alias("ok")).distinct()
 
 
 def fetch_history(responses: DataFrame) -> DataFrame:
     """Per request: attempts, successful fetches and the latest fetch.
 
-    Copies of a landed row are removed first by response id (a shuffle on the
-    response id, which spreads even a request that was re-fetched very many
-    times), then each request is summarised with map-side partial aggregation.
+    Copies of a landed row are removed first (a hash aggregate over the whole
+    row, which spreads even a request that was re-fetched very many times over
+    tasks), then each request is summarised with map-side partial aggregation.
     """
-    fetches = responses.select("request_id", "response_id", "dataset", "status", "fetched_at").dropDuplicates(
-        ["response_id"]
-    )
+    fetches = responses.select("request_id", "response_id", "dataset", "status", "fetched_at").distinct()
     last = F.max(F.struct("fetched_at", "response_id", "status", "dataset"))
     return fetches.groupBy("request_id").agg(
         F.count("*").alias("attempts"),
@@ -230,4 +228,4 @@ def validate_responses(responses: DataFrame, specs: tuple[DatasetSpec, ...]) ->
         "status",
         F.coalesce(F.col("body").startswith(BOM), F.lit(False)).alias("has_bom"),
         problem.alias("problem"),
-    ).dropDuplicates(["response_id"])
+    ).distinct()
