@@ -37,9 +37,10 @@ def build_panel(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     output; the rows are returned as read back from the written records.
     """
     out = out or job_dir(spark, "build_panel")
+    specs = read_specs(spark, tables_dir)
     responses = read_table(spark, tables_dir, "cube_responses")
-    panel = panel_from_responses(responses, read_specs(spark, tables_dir))
-    write_json_records(panel.orderBy(*panel_keys(read_specs(spark, tables_dir))), f"{out}/panel")
+    panel = panel_from_responses(responses, specs)
+    write_json_records(panel.orderBy(*panel_keys(specs)), f"{out}/panel")
     R.rejected_requests(responses).write.mode("overwrite").parquet(f"{out}/rejects")
     return read_json_records(spark, f"{out}/panel", panel.schema)
 

@@ -65,3 +65,24 @@ def write_serving_json(spark: SparkSession, tables_dir: str, out: str | None = N
     out = out or f"{job_dir(spark, 'write_serving_json')}/records"
     write_json_records(read_table(spark, tables_dir, "population_data"), out)
     return read_json_records(spark, out, schemas.POPULATION_DATA)
+
+
+def read_serving_partitioned(
+    spark: SparkSession,
+    tables_dir: str,
+    url: str,
+    table: str = "population_data",
+    num_partitions: int = 8,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Place the serving table in an SQL database, then read it back in parallel year ranges.
+
+    Needs a JDBC database that every executor can reach (``url``). Rows with a
+    null year are read by the first range, so every row comes back exactly as
+    often as it was written, whatever the number of ranges.
+    """
+    from cubewright.sources.jdbc import read_partitioned, write_table
+
+    write_table(read_table(spark, tables_dir, "population_data"), url, table, properties=properties)
+    back = read_partitioned(spark, url, table, "year", num_partitions, properties=properties)
+    return back.select(*schemas.POPULATION_DATA.fieldNames())
