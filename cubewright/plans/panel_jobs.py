@@ -36,7 +36,7 @@ def build_panel(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     The panel is written in (region, kon, ar) order, replacing the previous
     output; the rows are returned as read back from the written records.
     """
-    out = out or job_dir(spark, "build_panel")
+    out = out or job_dir(spark, "build_panel", fresh=True)
     specs = read_specs(spark, tables_dir)
     responses = read_table(spark, tables_dir, "cube_responses")
     panel = panel_from_responses(responses, specs)
@@ -47,7 +47,7 @@ def build_panel(spark: SparkSession, tables_dir: str, out: str | None = None) ->
 
 def national_panel(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The panel totalled over all areas: eight integer columns per sex and year."""
-    out = out or job_dir(spark, "national_panel")
+    out = out or job_dir(spark, "national_panel", fresh=True)
     specs = read_specs(spark, tables_dir)
     responses = read_table(spark, tables_dir, "cube_responses")
     present = R.present_datasets(responses, specs)
@@ -91,7 +91,7 @@ def publish_panel(spark: SparkSession, tables_dir: str, queue: str | None = None
     failure delivers the same message again (at-least-once, idempotent). The
     messages are returned as read back from the queue.
     """
-    queue = queue or f"{job_dir(spark, 'publish_panel')}/queue"
+    queue = queue or f"{job_dir(spark, 'publish_panel', fresh=True)}/queue"
     panel = panel_from_responses(read_table(spark, tables_dir, "cube_responses"), read_specs(spark, tables_dir))
     messages = _panel_messages(panel, None)
     send_messages(messages.select("shard", "record_count", "value"), queue)

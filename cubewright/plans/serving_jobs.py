@@ -38,7 +38,7 @@ def load_serving_table(spark: SparkSession, tables_dir: str, out: str | None = N
     Unusable messages go to a quarantine table next to it. Both are replaced
     on every run, so a rerun or a replay of old messages leaves them unchanged.
     """
-    out = out or job_dir(spark, "load_serving_table")
+    out = out or job_dir(spark, "load_serving_table", fresh=True)
     messages = _messages(spark, tables_dir)
     serving_from_messages(messages).write.mode("overwrite").parquet(f"{out}/serving")
     M.poison_messages(messages).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -62,7 +62,7 @@ def population_report_latest_load(spark: SparkSession, tables_dir: str) -> DataF
 
 def write_serving_json(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the serving table as JSON records (replacing the folder) and read it back."""
-    out = out or f"{job_dir(spark, 'write_serving_json')}/records"
+    out = out or f"{job_dir(spark, 'write_serving_json', fresh=True)}/records"
     write_json_records(read_table(spark, tables_dir, "population_data"), out)
     return read_json_records(spark, out, schemas.POPULATION_DATA)
 

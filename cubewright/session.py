@@ -34,8 +34,10 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """A folder for one job's outputs inside the shared folder.
 
-    With ``fresh`` every call gets its own sub-folder (streams that must
-    start from an empty checkpoint); otherwise reruns reuse and replace it.
+    With ``fresh`` every call gets its own sub-folder, so a DataFrame read
+    back from one run is never replaced under a caller by the next run (and a
+    stream starts from an empty checkpoint); otherwise reruns reuse the folder
+    and replace its contents.
     """
     base = f"{shared_dir(spark)}/{job}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base

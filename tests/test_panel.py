@@ -159,3 +159,14 @@ def test_national_panel_sums_over_areas(spark):
     assert national[(1, 2000)].folkmangd == 100
     assert national[(1, 2000)].gifta == 23
     assert (2, 1990) not in national
+
+
+def test_rebuilding_into_the_same_folder_replaces_the_panel(spark, data_root, tmp_path):
+    from cubewright.plans import panel_jobs
+
+    tables = f"{data_root}/sf0.001"
+    out = str(tmp_path / "panel")
+    first = sorted(tuple(r) for r in panel_jobs.build_panel(spark, tables, out).collect())
+    second = sorted(tuple(r) for r in panel_jobs.build_panel(spark, tables, out).collect())
+    assert first == second and len(first) > 0
+    assert spark.read.parquet(f"{out}/rejects").count() >= 0
