@@ -103,3 +103,39 @@ def test_queue_send_is_idempotent(spark, tmp_path):
     again = sorted((r.message_id, r.shard, r.value) for r in read_queue(spark, queue).collect())
     assert first == again and len(first) == 2
     assert sorted(r["region"] for _, _, v in first for r in json.loads(v)) == ["A"] * 6 + ["B"] * 6
+
+
+def _decoded(rows):
+    return sorted(
+        (rec["region"], rec["kon"], rec["ar"], rec["gifta"], rec["ogifta"], rec["skilda"], rec["levande_fodda"], rec["doda"], rec["folkmangd"])
+        for r in rows
+        for rec in json.loads(r.value)
+    )
+
+
+def test_panel_batches_decode_to_the_panel(spark, data_root):
+    from cubewright.plans import panel_jobs
+
+    tables = f"{data_root}/sf0.01"
+    panel = sorted(tuple(r) for r in panel_jobs.build_panel(spark, tables).collect())
+    batches = panel_jobs.encode_panel_batches(spark, tables).collect()
+    assert all(1 <= r.record_count <= 50 for r in batches)
+    assert _decoded(batches) == panel
+    by_shard = {}
+    for r in sorted(batches, key=lambda r: (r.shard, r.batch)):
+        by_shard.setdefault(r.shard, []).extend((rec["kon"], rec["ar"]) for rec in json.loads(r.value))
+    assert all(keys == sorted(keys) for keys in by_shard.values())
+
+
+def test_published_messages_decode_to_the_panel(spark, data_root, tmp_path):
+    from cubewright.plans import panel_jobs
+
+    tables = f"{data_root}/sf0.01"
+    panel = sorted(tuple(r) for r in panel_jobs.build_panel(spark, tables).collect())
+    queue = str(tmp_path / "queue")
+    sent = panel_jobs.publish_panel(spark, tables, queue).collect()
+    assert len(sent) == len({r[0] for r in panel})
+    assert _decoded(sent) == panel
+    assert sorted(r.record_count for r in sent) == sorted(sum(1 for p in panel if p[0] == s) for s in {p[0] for p in panel})
+    again = panel_jobs.publish_panel(spark, tables, queue).collect()
+    assert len(again) == len(sent)

@@ -48,3 +48,18 @@ def test_panel_merge_is_two_shuffles_and_reads_no_unused_column(spark, data_root
     exchanges = [line for line in plan.splitlines() if line.strip().startswith("Arguments: hashpartitioning")]
     assert len(exchanges) == 2
     assert "url" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_latest_per_key_is_reduced_map_side(spark, data_root):
+    from cubewright.operators import cube as C
+    from cubewright.operators import messages as M
+    from cubewright.operators import responses as R
+
+    tables = f"{data_root}/sf0.001"
+    for df in (
+        C.latest_release(read_table(spark, tables, "population_cube")),
+        R.choose_bodies(read_table(spark, tables, "cube_responses")),
+        M.current_messages(read_table(spark, tables, "panel_messages")),
+    ):
+        plan = plan_text(df)
+        assert "partial_max" in plan, plan
