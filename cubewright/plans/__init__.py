@@ -8,6 +8,6 @@ checkpoint folder unless given a path.
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL (DuckDB dialect) that states what a query returns, for tests."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a tables folder and compare with Spark rows."""
+"""Run result SQL in DuckDB over a tables folder and compare with Spark rows."""
 
 from __future__ import annotations
 

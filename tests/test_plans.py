@@ -8,7 +8,7 @@ import pytest
 from cubewright.plans import cube_jobs
 from cubewright.plans.panel_jobs import panel_from_responses
 from cubewright.sources.tables import read_specs, read_table
-from tests.test_reference_sql import JOBS
+from tests.test_result_sql import JOBS
 
 # The report arrays are one row by definition; they gather the aggregated,
 # year-bounded report into a single task on purpose.
