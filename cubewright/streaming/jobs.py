@@ -136,78 +136,97 @@ def load_serving_stream(spark: SparkSession, tables_dir: str, out: str | None =
 
 TOTAL_KEYS = ["region", "civilstand", "kon", "ar"]
 TOTALS_SCHEMA = "region string, civilstand string, kon string, ar string, population bigint"
+# Stream state is kept per (area, year); inside it, one current release per
+# (civil status, sex, age) cell, so a group's state is bounded by the codes.
+STATE_KEYS = ["region", "ar"]
+CELL_KEYS = ["civilstand", "kon", "alder"]
 CELL_STATE = T.StructType(
     [
-        T.StructField("ages", T.ArrayType(T.StringType())),
+        T.StructField("civilstand", T.ArrayType(T.StringType())),
+        T.StructField("kon", T.ArrayType(T.StringType())),
+        T.StructField("alder", T.ArrayType(T.StringType())),
         T.StructField("published", T.ArrayType(T.LongType())),
         T.StructField("deliveries", T.ArrayType(T.LongType())),
         T.StructField("vals", T.ArrayType(T.StringType())),
     ]
 )
+_INTEGER = re.compile(r"[+-]?[0-9]+")
+
 
+def _order(published: int, delivery: int, val) -> tuple:
+    # Latest publication, then larger delivery id, then larger figure; a
+    # missing figure is lowest (the batch job's struct ordering).
+    return (published, delivery, val is not None, val if val is not None else "")
 
-def _update_group_total(key, batches, state):
-    """Fold new rows of one (area, status, sex, year) group into its per-age cells.
 
-    The state holds, per age, the current release (publication time, delivery
-    id, figure); a newer release replaces it whenever it arrives, ordered as
-    the batch job orders them (time, then delivery id, then figure with a
-    missing figure lowest). The state is bounded by the group's number of
-    ages, and rows arrive in Arrow batches, so memory stays bounded too.
+def _update_area_year(key, batches, state):
+    """Fold new cube rows of one (area, year) into its current cells and totals.
+
+    The state holds, per (civil status, sex, age), the current release; a
+    newer release replaces it whenever it arrives. Rows arrive in Arrow
+    batches, so memory stays bounded by the group's cells. Every total of the
+    group is emitted again, so the sink can replace them in place.
     """
-    current: dict[str, tuple] = {}
+    region, ar = key
+    current: dict[tuple, tuple] = {}
     if state.exists:
-        ages, published, deliveries, vals = state.get
-        for a, p, d, v in zip(ages, published, deliveries, vals):
-            current[a] = (int(p), int(d), v is not None, v)
+        for c, k, a, p, d, v in zip(*state.get):
+            current[(c, k, a)] = (int(p), int(d), v)
     for batch in batches:
-        cols = zip(
+        rows = zip(
+            batch["civilstand"].tolist(),
+            batch["kon"].tolist(),
             batch["alder"].tolist(),
             batch["published"].tolist(),
             batch["delivery_id"].tolist(),
             batch["val"].tolist(),
         )
-        for a, p, d, v in cols:
+        for c, k, a, p, d, v in rows:
             v = None if v is None or (isinstance(v, float) and v != v) else v
-            cand = (int(p), int(d), v is not None, v if v is not None else "")
-            old = current.get(a)
-            if old is None or cand > (old[0], old[1], old[2], old[3] if old[3] is not None else ""):
-                current[a] = (cand[0], cand[1], cand[2], v)
-    ages = sorted(current)
+            old = current.get((c, k, a))
+            if old is None or _order(int(p), int(d), v) > _order(*old):
+                current[(c, k, a)] = (int(p), int(d), v)
+    cells = sorted(current, key=lambda cell: tuple((part is None, part or "") for part in cell))
     state.update(
         (
-            ages,
-            [current[a][0] for a in ages],
-            [current[a][1] for a in ages],
-            [current[a][3] for a in ages],
+            [c for c, _, _ in cells],
+            [k for _, k, _ in cells],
+            [a for _, _, a in cells],
+            [current[x][0] for x in cells],
+            [current[x][1] for x in cells],
+            [current[x][2] for x in cells],
         )
     )
-    counted = [int(t) for t in (current[a][3].strip(" ") for a in ages if current[a][3] is not None) if _INTEGER.fullmatch(t)]
-    total = sum(counted) if counted else None
-    yield pd.DataFrame([{**dict(zip(TOTAL_KEYS, key)), "population": total}])
-
-
-_INTEGER = re.compile(r"[+-]?[0-9]+")
+    totals: dict[tuple, int | None] = {}
+    for (c, k, _), (_, _, v) in current.items():
+        text = v.strip(" ") if v is not None else None
+        counted = int(text) if text is not None and _INTEGER.fullmatch(text) else None
+        prior = totals.get((c, k))
+        totals[(c, k)] = counted if prior is None else (prior if counted is None else prior + counted)
+    yield pd.DataFrame(
+        [{"region": region, "civilstand": c, "kon": k, "ar": ar, "population": n} for (c, k), n in totals.items()],
+        columns=["region", "civilstand", "kon", "ar", "population"],
+    )
 
 
 def start_cube_totals_stream(stream: DataFrame, out: str, checkpoint: str, once: bool = True, buckets: int = 64) -> StreamingQuery:
     """Totals over age per (area, civil status, sex, year), revised in place.
 
-    Cells are grouped by the total's key and folded into per-age state with
-    ``applyInPandasWithState``; every updated total is upserted by key into
-    the output table.
+    Cells are grouped by (area, year) and folded into per-cell state with
+    ``applyInPandasWithState``; every total of an updated group is upserted
+    by key into the output table.
     """
     ship_python_code()
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     cells = C.complete_cells(stream.where(F.col("measure") == POPULATION_MEASURE)).select(
-        *TOTAL_KEYS,
-        "alder",
+        *STATE_KEYS,
+        *CELL_KEYS,
         F.timestamp_diff("MICROSECOND", epoch, F.col("published_at")).alias("published"),
         "delivery_id",
         "val",
     )
-    totals = cells.groupBy(*TOTAL_KEYS).applyInPandasWithState(
-        _update_group_total, TOTALS_SCHEMA, CELL_STATE, "update", GroupStateTimeout.NoTimeout
+    totals = cells.groupBy(*STATE_KEYS).applyInPandasWithState(
+        _update_area_year, TOTALS_SCHEMA, CELL_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
