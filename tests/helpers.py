@@ -13,7 +13,7 @@ T0 = datetime.datetime(2024, 1, 1, 12, 0, 0)
 
 def body(cells, bom: bool = False) -> str:
     text = json.dumps({"columns": [], "comments": [], "data": [{"key": k, "values": v} for k, v in cells]})
-    return ("﻿" + text) if bom else text
+    return ("\ufeff" + text) if bom else text
 
 
 def responses(spark, rows):

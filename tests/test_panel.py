@@ -170,3 +170,41 @@ def test_rebuilding_into_the_same_folder_replaces_the_panel(spark, data_root, tm
     second = sorted(tuple(r) for r in panel_jobs.build_panel(spark, tables, out).collect())
     assert first == second and len(first) > 0
     assert spark.read.parquet(f"{out}/rejects").count() >= 0
+
+
+def test_only_one_leading_bom_is_removed(spark):
+    twice = "\ufeff" + body([(["A", "1", "2000"], ["40"])], bom=True)
+    resp = responses(spark, [(1, 10, "folkmangd", 200, twice, 0)])
+    with pytest.raises(Exception):
+        panel_from_responses(resp, SPECS).collect()
+    once = responses(spark, [(1, 10, "folkmangd", 200, body([(["A", "1", "2000"], [" +040 "])], bom=True), 0)])
+    assert rows(panel_from_responses(once, SPECS)) == [("A", 1, 2000, 40)]
+
+
+def test_validation_names_the_first_problem(spark):
+    from cubewright.operators.responses import validate_responses
+
+    # Bodies made up for the test, one per problem.
+    resp = responses(
+        spark,
+        [
+            (1, 10, "folkmangd", 500, "<html>", 0),
+            (2, 10, "folkmangd", 200, "[1]", 1),
+            (3, 10, "folkmangd", 200, '{"data": []}', 2),
+            (4, 10, "folkmangd", 200, body([(["A", "1"], ["4"])]), 3),
+            (5, 10, "folkmangd", 200, body([(["A", "1", "2000"], ["1.5"])]), 4),
+            (6, 10, "folkmangd", 200, body([(["A", "1", "2000"], [" 7 "])], bom=True), 5),
+            (6, 10, "folkmangd", 200, body([(["A", "1", "2000"], [" 7 "])], bom=True), 5),
+            (7, 10, "folkmangd", 200, None, 6),
+        ],
+    )
+    got = {r.response_id: (r.problem, r.has_bom) for r in validate_responses(resp, SPECS).collect()}
+    assert got == {
+        1: ("status", False),
+        2: ("invalid_json", False),
+        3: ("no_data", False),
+        4: ("bad_key", False),
+        5: ("bad_value", False),
+        6: (None, True),
+        7: ("invalid_json", False),
+    }
