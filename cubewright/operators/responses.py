@@ -90,24 +90,30 @@ def pending_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def choose_responses(responses: DataFrame, with_body: bool = True) -> DataFrame:
-    """The chosen response of every request that has a status-200 fetch.
-
-    ``max(struct(fetched_at, response_id, ...))`` per request: Spark reduces it
-    map-side, so at most one body per request per task crosses the shuffle,
-    however often a request was re-fetched.
+def choose_responses(responses: DataFrame) -> DataFrame:
+    """Per request with a status-200 fetch: the chosen fetch and the number of
+    distinct successful fetches.
+
+    Copies are removed with a hash aggregate over the (body-less) row first,
+    which spreads a request re-fetched very many times over tasks; the count
+    and the ``max(struct(fetched_at, response_id, ...))`` are then reduced
+    map-side before the shuffle on the request id.
     """
-    carried = ["fetched_at", "response_id", "dataset"] + (["body"] if with_body else [])
+    ok = responses.where(is_ok()).select("request_id", "response_id", "dataset", "fetched_at").distinct()
     return (
-        responses.where(is_ok())
-        .groupBy("request_id")
-        .agg(F.max(F.struct(*carried)).alias("_c"), F.count_distinct("response_id").alias("ok_fetches"))
-        .select("request_id", *[F.col(f"_c.{c}").alias(c) for c in carried], "ok_fetches")
+        ok.groupBy("request_id")
+        .agg(F.max(F.struct("fetched_at", "response_id", "dataset")).alias("_c"), F.count("*").alias("ok_fetches"))
+        .select("request_id", "_c.dataset", "_c.response_id", "_c.fetched_at", "ok_fetches")
     )
 
 
 def choose_bodies(responses: DataFrame) -> DataFrame:
-    """Chosen responses with their bodies (no fetch counts)."""
+    """The chosen response of every request that has a status-200 fetch, with its body.
+
+    ``max(struct(fetched_at, response_id, dataset, body))`` per request: Spark
+    reduces it map-side, so at most one body per request per task crosses the
+    shuffle, however often a request was re-fetched.
+    """
     return (
         responses.where(is_ok())
         .groupBy("request_id")

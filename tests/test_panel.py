@@ -109,7 +109,7 @@ def test_latest_fetch_wins_and_ties_go_to_larger_id(spark):
         ],
     )
     assert rows(panel_from_responses(resp, SPECS)) == [("A", 1, 2000, 3)]
-    chosen = R.choose_responses(resp, with_body=False).collect()
+    chosen = R.choose_responses(resp).collect()
     assert [(r.response_id, r.ok_fetches) for r in chosen] == [(3, 3)]
 
 
