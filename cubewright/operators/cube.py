@@ -137,7 +137,8 @@ def pivot_mean(
 KNOWN_CIVIL_STATUS = ("OG", "G", "SK", "ÄNKL")
 KNOWN_SEX = ("1", "2")
 KNOWN_MEASURES = ("BE0101N1", "BE0101N2")
-AGE_PATTERN = r"\A(0|[1-9][0-9]?|100\+)\z"
+# Ages 0 to 99 without leading zeros, and the open class 100+.
+KNOWN_AGES = tuple(str(age) for age in range(100)) + ("100+",)
 YEAR_PATTERN = r"\A[0-9]{4}\z"
 
 
@@ -150,7 +151,7 @@ def cell_problem() -> F.Column:
         ~F.col("civilstand").isin(list(KNOWN_CIVIL_STATUS))
         | ~F.col("kon").isin(list(KNOWN_SEX))
         | ~F.col("measure").isin(list(KNOWN_MEASURES))
-        | ~F.col("alder").rlike(AGE_PATTERN)
+        | ~F.col("alder").isin(list(KNOWN_AGES))
         | ~F.col("ar").rlike(YEAR_PATTERN)
     )
     bad_value = F.col("val").isNull() | ~integer_text("val")
