@@ -10,6 +10,7 @@ from cubewright.operators import messages as M
 from cubewright.operators import panel as P
 from cubewright.operators import responses as R
 from cubewright.operators.report import SEXES, conditional_sum, sort_by_year
+from cubewright.operators.serving import panel_to_serving
 from cubewright.session import job_dir
 from cubewright.sources.json_records import read_json_records, write_json_records
 from cubewright.sources.queue import read_queue, send_messages
@@ -96,3 +97,15 @@ def publish_panel(spark: SparkSession, tables_dir: str, queue: str | None = None
     messages = _panel_messages(panel, None)
     send_messages(messages.select("shard", "record_count", "value"), queue)
     return read_queue(spark, queue).select("shard", "record_count", "value")
+
+
+def serving_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving-table rows straight from the panel build, without the queue.
+
+    Total population per area, sex and year under the serving names; the
+    panel's zero-filled gaps stay 0. Fails if no population response was chosen.
+    """
+    panel = panel_from_responses(read_table(spark, tables_dir, "cube_responses"), read_specs(spark, tables_dir))
+    if "folkmangd" not in panel.columns:
+        raise ValueError("no total-population response was chosen")
+    return panel_to_serving(panel)
