@@ -7,12 +7,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cubewright.plans import cube_jobs, fetch_jobs, panel_jobs, quality_jobs, report_jobs, response_jobs, serving_jobs
-from cubewright.streaming import jobs as stream_jobs
+from cubewright.streaming import cube_stream, envelope_stream, panel_stream, report_stream, serving_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (cube_jobs, fetch_jobs, panel_jobs, quality_jobs, report_jobs, response_jobs, serving_jobs, stream_jobs)
-_HELPERS = {"panel_from_responses", "serving_from_messages", "read_serving_partitioned"}
+_MODULES = (
+    cube_jobs,
+    fetch_jobs,
+    panel_jobs,
+    quality_jobs,
+    report_jobs,
+    response_jobs,
+    serving_jobs,
+    cube_stream,
+    envelope_stream,
+    panel_stream,
+    report_stream,
+    serving_stream,
+)
+_HELPERS = {"panel_from_responses", "serving_from_messages", "read_serving_partitioned", "panel_with_all_columns"}
 
 
 def jobs() -> dict[str, Job]:
