@@ -11,7 +11,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with JSON Lines part files; null fields are kept as null."""
+    """Replace ``path`` with JSON Lines part files; null fields are kept as null.
+
+    The folder is replaced as a whole, so pass a folder the job owns.
+    """
     (
         df.write.mode("overwrite")
         .option("ignoreNullFields", "false")

@@ -1,4 +1,8 @@
-"""Small hand-made inputs for the tests."""
+"""Small hand-made inputs for the tests.
+
+All responses, bodies, areas and figures here are made up for the tests; the
+URLs use the reserved .invalid domain.
+"""
 
 from __future__ import annotations
 

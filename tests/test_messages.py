@@ -1,4 +1,7 @@
-"""Queue messages: encoding in bounded batches, decoding, quarantine and replay."""
+"""Queue messages: encoding in bounded batches, decoding, quarantine and replay.
+
+Messages, ids and panel figures built here are made up for the tests.
+"""
 
 import datetime
 import json

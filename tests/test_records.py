@@ -1,4 +1,7 @@
-"""JSON records written and read back; the cube's current-release rules."""
+"""JSON records written and read back; the cube's current-release rules.
+
+The serving rows and cube cells built here are made up for the tests.
+"""
 
 import datetime
 

@@ -7,7 +7,8 @@ from cubewright.operators import report as RP
 from cubewright.operators.serving import latest_load
 from tests.helpers import T0
 
-# (year, gender_code, total_population) -> expected (male, female) per year.
+# Serving rows made up for the test: (year, gender_code, total_population),
+# and the expected (year, male, female) report.
 CASES = [
     (None, 2, 3),
     (2000, 1, 10),
