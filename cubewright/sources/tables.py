@@ -19,3 +19,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_specs(spark: SparkSession, tables_dir: str) -> tuple[DatasetSpec, ...]:
     return specs_from_table(read_table(spark, tables_dir, "dataset_specs"))
+
+
+# Bucket the cube by the key that its totals over age keep: the per-cell
+# current release and those totals then need no shuffle, and a heavily
+# re-delivered area still spreads over its (status, sex, year) groups.
+CUBE_BUCKET_KEYS = ("region", "civilstand", "kon", "ar")
+
+
+def write_bucketed(df: DataFrame, table: str, by=CUBE_BUCKET_KEYS, buckets: int = 256, mode: str = "overwrite") -> None:
+    """Save ``df`` as a catalog table bucketed by ``by``.
+
+    Aggregations and joins whose keys include the bucket keys read the
+    buckets as they are, without an exchange.
+    """
+    df.write.mode(mode).bucketBy(buckets, *by).saveAsTable(table)

@@ -63,3 +63,21 @@ def test_latest_per_key_is_reduced_map_side(spark, data_root):
     ):
         plan = plan_text(df)
         assert "partial_max" in plan, plan
+
+
+def test_bucketed_cube_needs_no_shuffle_for_totals_over_age(spark, data_root):
+    from cubewright.operators import cube as C
+    from cubewright.sources.tables import write_bucketed
+    from cubewright.specs import POPULATION_MEASURE
+    from tests.oracle import assert_same_rows
+
+    cube = read_table(spark, f"{data_root}/odd", "population_cube")
+    write_bucketed(cube, "cube_bucketed", buckets=8)
+    keys = ["region", "civilstand", "kon", "ar"]
+
+    def totals(df):
+        return C.eliminate_dimensions(C.current_counts(df, POPULATION_MEASURE), keys)
+
+    bucketed = totals(spark.table("cube_bucketed"))
+    assert "Exchange" not in plan_text(bucketed)
+    assert_same_rows(bucketed.collect(), totals(cube).collect())
