@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cubewright.operators.responses import is_ok
 from cubewright.session import job_dir
 from cubewright.sources.cube_api import FETCH_SCHEMA, HttpTransport, fetch_requests
 from cubewright.sources.tables import read_table
@@ -31,3 +32,27 @@ def fetch_cube_responses(
     requests = read_table(spark, tables_dir, "cube_requests")
     fetch_requests(requests, transport or HttpTransport(timeout=10.0), run_id).write.mode("overwrite").parquet(out)
     return spark.read.schema(FETCH_SCHEMA).parquet(out)
+
+
+def fetch_pending_responses(
+    spark: SparkSession,
+    tables_dir: str,
+    landing: str | None = None,
+    transport=None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Resume a stopped fetch: POST only the requests without a successful fetch.
+
+    The pending requests are the catalogue minus every request that already
+    has a status-200 response among the landed ones; their new attempts are
+    landed under ``<landing>/run=<id>`` like a full fetch.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    landing = landing or job_dir(spark, "fetch_pending_responses")
+    out = f"{landing}/run={run_id}"
+    requests = read_table(spark, tables_dir, "cube_requests")
+    landed = read_table(spark, tables_dir, "cube_responses")
+    done = landed.where(is_ok()).select("request_id").distinct()
+    pending = requests.join(done, "request_id", "left_anti")
+    fetch_requests(pending, transport or HttpTransport(timeout=10.0), run_id).write.mode("overwrite").parquet(out)
+    return spark.read.schema(FETCH_SCHEMA).parquet(out)

@@ -40,3 +40,13 @@ def test_indented_json_array_reads_as_records(spark, tmp_path):
     got = read_json_records(spark, str(path), schema, multiline=True).collect()
     assert [tuple(r) for r in got] == [("A", 1, 2000, 5), ("A", 2, 2000, None)]
     assert schemas.PANEL_FIELDS[0] == "region"
+
+
+def test_resumed_fetch_asks_only_for_pending_requests(spark, data_root, tmp_path):
+    from cubewright.plans.fetch_jobs import fetch_pending_responses
+    from cubewright.plans.response_jobs import pending_requests
+
+    tables = f"{data_root}/sf0.01"
+    expected = sorted(r.request_id for r in pending_requests(spark, tables).collect())
+    landed = fetch_pending_responses(spark, tables, str(tmp_path / "landing"), FolderTransport(str(tmp_path)), "r2")
+    assert sorted(r.request_id for r in landed.collect()) == expected
