@@ -7,8 +7,9 @@ deliver the same message instead of a different one: delivery is at least
 once and idempotent.
 
 The bundled transport is a folder queue: one JSON file per message, written
-atomically. It needs no service, so publishing can be tested offline; a real
-queue client plugs in as another transport behind the same writer.
+atomically. It needs no service, so publishing can be tested offline; a
+client for a queue service plugs in as another transport (any picklable
+object with ``send(message_id, record) -> bool``) behind the same writer.
 """
 
 from __future__ import annotations
@@ -53,21 +54,44 @@ class SentMessages(WriterCommitMessage):
     already_there: int
 
 
-class FolderQueueWriter(DataSourceWriter):
+class FolderQueueTransport:
+    """A queue kept as a folder: one JSON file per message, written atomically.
+
+    ``send`` returns False when the message is already there (a resend).
+    """
+
     def __init__(self, path: str):
         self.path = local_path(path)
 
-    def write(self, iterator) -> SentMessages:
+    def send(self, mid: str, record: dict) -> bool:
         os.makedirs(self.path, exist_ok=True)
+        final = os.path.join(self.path, f"{mid}.json")
+        if os.path.exists(final):
+            return False
+        tmp = os.path.join(self.path, f".{mid}.{uuid.uuid4().hex}.tmp")
+        with open(tmp, "w", encoding="utf-8") as fh:
+            fh.write(json.dumps(record))
+        try:
+            os.link(tmp, final)
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            os.remove(tmp)
+
+
+class QueueWriter(DataSourceWriter):
+    """Sends each partition's rows through one transport on the executor."""
+
+    def __init__(self, transport):
+        self.transport = transport
+
+    def write(self, iterator) -> SentMessages:
         sent = already = 0
         for row in iterator:
             msg = row.asDict()
             batch = msg.get("batch") or 1
             mid = message_id(msg.get("shard"), batch, msg["value"])
-            final = os.path.join(self.path, f"{mid}.json")
-            if os.path.exists(final):
-                already += 1
-                continue
             record = {
                 "message_id": mid,
                 "shard": msg.get("shard"),
@@ -75,39 +99,52 @@ class FolderQueueWriter(DataSourceWriter):
                 "record_count": msg.get("record_count"),
                 "value": msg["value"],
             }
-            tmp = os.path.join(self.path, f".{mid}.{uuid.uuid4().hex}.tmp")
-            with open(tmp, "w", encoding="utf-8") as fh:
-                fh.write(json.dumps(record))
-            try:
-                os.link(tmp, final)
+            if self.transport.send(mid, record):
                 sent += 1
-            except FileExistsError:
+            else:
                 already += 1
-            finally:
-                os.remove(tmp)
         return SentMessages(sent, already)
 
 
-class FolderQueue(DataSource):
-    """``df.write.format("folder_queue").option("path", ...)``: one file per message."""
+class MessageQueue(DataSource):
+    """``df.write.format("message_queue")``: one message per row through a transport.
+
+    The transport defaults to a folder queue at the ``path`` option;
+    :func:`send_messages` binds any other transport object.
+    """
+
+    transport = None
 
     @classmethod
     def name(cls) -> str:
-        return "folder_queue"
+        return "message_queue"
 
     def schema(self) -> str:
         return MESSAGE_SCHEMA
 
-    def writer(self, schema, overwrite: bool) -> FolderQueueWriter:
-        return FolderQueueWriter(self.options["path"])
+    def writer(self, schema, overwrite: bool) -> QueueWriter:
+        return QueueWriter(self.transport or FolderQueueTransport(self.options["path"]))
+
 
+def send_messages(messages: DataFrame, queue: str | None = None, transport=None) -> None:
+    """Send every row (``shard``, optional ``batch``, ``record_count``, ``value``).
 
-def send_messages(messages: DataFrame, queue: str) -> None:
-    """Send every row (``shard``, optional ``batch``, ``record_count``, ``value``) to the queue."""
-    local_path(queue)
+    ``transport`` is any object with ``send(message_id, record) -> bool`` that
+    can be pickled to the executors (a client for a queue service); by
+    default the rows go to the folder queue at ``queue``.
+    """
+    if transport is None:
+        if queue is None:
+            raise ValueError("name a queue folder or pass a transport")
+        transport = FolderQueueTransport(queue)
     ship_python_code()
-    messages.sparkSession.dataSource.register(FolderQueue)
-    messages.write.format("folder_queue").mode("append").option("path", queue).save()
+
+    class BoundQueue(MessageQueue):
+        pass
+
+    BoundQueue.transport = transport
+    messages.sparkSession.dataSource.register(BoundQueue)
+    messages.write.format("message_queue").mode("append").save()
 
 
 def read_queue(spark: SparkSession, queue: str) -> DataFrame:

@@ -142,3 +142,24 @@ def test_published_messages_decode_to_the_panel(spark, data_root, tmp_path):
     assert sorted(r.record_count for r in sent) == sorted(sum(1 for p in panel if p[0] == s) for s in {p[0] for p in panel})
     again = panel_jobs.publish_panel(spark, tables, queue).collect()
     assert len(again) == len(sent)
+
+
+class ListingTransport:
+    """A stand-in queue client made up for the test: one line per message."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def send(self, mid, record):
+        import os
+
+        with open(os.path.join(self.folder, f"{mid}.line"), "w") as fh:
+            fh.write(record["shard"])
+        return True
+
+
+def test_messages_go_through_any_transport(spark, tmp_path):
+    df = M.encode_batches(panel(spark), "region", ["kon", "ar"], list(schemas.PANEL_FIELDS), max_records=4)
+    send_messages(df, transport=ListingTransport(str(tmp_path)))
+    shards = sorted(p.read_text() for p in tmp_path.glob("*.line"))
+    assert shards == ["A", "A", "B", "B"]
