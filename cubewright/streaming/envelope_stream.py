@@ -25,6 +25,7 @@ def start_envelope_stream(stream: DataFrame, out: str, checkpoint: str, once: bo
 
 
 def response_envelopes_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the landed responses into decoded cells; return the cells table."""
     base = out or job_dir(spark, "response_envelopes_stream", fresh=True)
     stream = read_landing(spark, tables_dir, "cube_responses", files="cube_responses.parquet")
     start_envelope_stream(stream, f"{base}/cells", f"{base}/checkpoint").awaitTermination()

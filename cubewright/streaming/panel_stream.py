@@ -70,6 +70,7 @@ def start_panel_stream(
 
 
 def panel_upsert_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the landed responses into the area panel; return the final panel."""
     base = out or job_dir(spark, "panel_upsert_stream", fresh=True)
     specs = read_specs(spark, tables_dir)
     stream = read_landing(spark, tables_dir, "cube_responses", files="cube_responses.parquet")

@@ -49,6 +49,7 @@ def start_serving_stream(
 
 
 def load_serving_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the queue messages into the serving table; return the final table."""
     base = out or job_dir(spark, "load_serving_stream", fresh=True)
     stream = read_landing(spark, tables_dir, "panel_messages", files="panel_messages.parquet")
     for q in start_serving_stream(stream, f"{base}/tables", f"{base}/checkpoint"):
