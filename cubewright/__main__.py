@@ -18,6 +18,7 @@ from cubewright.plans.catalog import jobs
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and print or write its result."""
     catalog = jobs()
     parser = argparse.ArgumentParser(prog="cubewright", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(catalog))

@@ -163,6 +163,7 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Order rows by the panel keys (a range-partitioned global sort)."""
     return df.orderBy(*keys)
 
 

@@ -71,6 +71,7 @@ class FolderTransport:
 
 
 def response_id(run_id: str, request_id: int) -> int:
+    """A positive 63-bit id fixed by the run and the request, so a retried task lands the same id."""
     digest = hashlib.sha256(f"{run_id}:{request_id}".encode()).digest()
     return int.from_bytes(digest[:8], "big") >> 1
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None):
+    """``(min, max)`` of a column, computed by the database itself."""
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=properties or {}).first()
     return (row[0], row[1]) if row is not None else (None, None)

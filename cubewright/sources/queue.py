@@ -41,6 +41,7 @@ def local_path(path: str) -> str:
 
 
 def message_id(shard: str | None, batch: int | None, value: str) -> str:
+    """A content-derived id: the same message sent twice gets the same id."""
     digest = hashlib.sha256()
     for part in (shard or "", str(batch or 1), value):
         digest.update(part.encode("utf-8"))
@@ -50,6 +51,8 @@ def message_id(shard: str | None, batch: int | None, value: str) -> str:
 
 @dataclass
 class SentMessages(WriterCommitMessage):
+    """What one partition sent, and how many messages were already there."""
+
     sent: int
     already_there: int
 

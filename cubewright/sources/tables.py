@@ -9,6 +9,7 @@ from cubewright.specs import DatasetSpec, specs_from_table
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -18,6 +19,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_specs(spark: SparkSession, tables_dir: str) -> tuple[DatasetSpec, ...]:
+    """The dataset catalogue of a tables folder, in catalogue order."""
     return specs_from_table(read_table(spark, tables_dir, "dataset_specs"))
 
 

@@ -20,6 +20,8 @@ MAX_DATASETS = 1000
 
 @dataclass(frozen=True)
 class DatasetSpec:
+    """One dataset of the catalogue: tag, key names, measures and optional pivot."""
+
     dataset: str
     position: int
     key_names: tuple[str, ...]
@@ -81,6 +83,7 @@ def specs_from_table(df: DataFrame) -> tuple[DatasetSpec, ...]:
 
 
 def validate_specs(specs: tuple[DatasetSpec, ...]) -> None:
+    """Reject catalogues the panel build cannot plan (repeated tags, bad pivots)."""
     tags = [s.dataset for s in specs]
     if len(set(tags)) != len(tags):
         raise ValueError(f"dataset tags repeat in the catalogue: {tags}")
@@ -97,6 +100,7 @@ def validate_specs(specs: tuple[DatasetSpec, ...]) -> None:
 
 
 def spec_for(specs: tuple[DatasetSpec, ...], tag: str) -> DatasetSpec:
+    """The spec of a dataset tag; an unknown tag is an error."""
     for s in specs:
         if s.dataset == tag:
             return s
