@@ -120,3 +120,33 @@ def cube_net_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.select(
         "region", F.col("kon").cast("long").alias("kon"), F.col("ar").cast("long").alias("ar"), "net_change"
     )
+
+
+def cube_revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each area's population counts were revised, per year.
+
+    Per cell of the population-count measure, the first release (earliest
+    publication, then smaller delivery id) is compared with the current one.
+    Per (area, year): ``cells``, ``redelivered_cells`` (first and current
+    release come from different deliveries), ``revised_cells`` (re-delivered
+    and the counted figure changed, a missing figure counting as a value) and
+    ``total_abs_revision`` (sum of |current - first| where both count; 0 if
+    none). One min/max aggregate per cell, reduced map-side, then a
+    partial-aggregated total per area and year.
+    """
+    dims = list(C.CELL_DIMENSIONS)
+    cells = C.complete_cells(_cube(spark, tables_dir).where(F.col("measure") == POPULATION_MEASURE))
+    release = F.struct("published_at", "delivery_id", "val")
+    per_cell = cells.groupBy(F.xxhash64(*dims).alias("_cell_hash"), *dims).agg(
+        F.min(release).alias("_first"), F.max(release).alias("_current")
+    )
+    first_n, current_n = C.counted_long("_first.val"), C.counted_long("_current.val")
+    redelivered = F.col("_first.delivery_id") != F.col("_current.delivery_id")
+    revised = redelivered & ~first_n.eqNullSafe(current_n)
+    summary = per_cell.groupBy("region", "ar").agg(
+        F.count("*").alias("cells"),
+        F.count(F.when(redelivered, F.lit(1))).alias("redelivered_cells"),
+        F.count(F.when(revised, F.lit(1))).alias("revised_cells"),
+        F.coalesce(F.sum(F.when(revised, F.abs(current_n - first_n))), F.lit(0).cast("long")).alias("total_abs_revision"),
+    )
+    return summary.select("region", F.col("ar").cast("long").alias("ar"), "cells", "redelivered_cells", "revised_cells", "total_abs_revision")
