@@ -150,3 +150,25 @@ def cube_revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(revised, F.abs(current_n - first_n))), F.lit(0).cast("long")).alias("total_abs_revision"),
     )
     return summary.select("region", F.col("ar").cast("long").alias("ar"), "cells", "redelivered_cells", "revised_cells", "total_abs_revision")
+
+
+def cube_delivery_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: its publication time and its rows by first problem.
+
+    ``rows`` counts every row (repeats included); ``null_dimension_rows``,
+    ``unknown_code_rows`` and ``bad_value_rows`` count rows by the first
+    reason they cannot be used (as in the cell quarantine), ``usable_rows``
+    the rest. A single aggregate per delivery, reduced map-side.
+    """
+    cube = _cube(spark, tables_dir).withColumn("_problem", C.cell_problem())
+    counts = {
+        "null_dimension_rows": "null_dimension",
+        "unknown_code_rows": "unknown_code",
+        "bad_value_rows": "bad_value",
+    }
+    return cube.groupBy("delivery_id").agg(
+        F.max("published_at").alias("published_at"),
+        F.count("*").alias("rows"),
+        *[F.count(F.when(F.col("_problem") == reason, F.lit(1))).alias(name) for name, reason in counts.items()],
+        F.count(F.when(F.col("_problem").isNull(), F.lit(1))).alias("usable_rows"),
+    )
