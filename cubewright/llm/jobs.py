@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubewright.llm import quality_rules, sharding
+from cubewright.llm import quality_rules, sharding, simhash
 from cubewright.sources.tables import table_path
 
 
@@ -49,3 +49,9 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
     return placed.select(
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), grown.alias("grown_shard")
     )
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal and the smallest doc_id it is linked with."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), "doc_id")
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
