@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubewright.llm import quality_rules, sharding, simhash
+from cubewright.llm import decontamination, quality_rules, sharding, simhash
 from cubewright.sources.tables import table_path
 
 
@@ -55,3 +55,17 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal and the smallest doc_id it is linked with."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), "doc_id")
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's words, those that repeat benchmark items, and a digest of the items."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = decontamination.mark_contamination(docs, _table(spark, tables_dir, "benchmark"))
+    return marked.select(
+        "doc_id",
+        "leak.n_words",
+        "leak.n_hit",
+        F.size("leak.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leak.items", ","), 256).alias("items_sha256"),
+        (F.col("leak.n_hit") > 0).alias("contaminated"),
+    )

@@ -173,5 +173,8 @@ def near_duplicates(
     ids = classes.join(labels, "fingerprint", "left").select(
         F.col("fingerprint").alias("of"), F.coalesce("label", "least_key").alias("component_id")
     )
+    # From a written table the join alone decides how its rows are dealt, so that
+    # Spark can split the rows of one very common fingerprint.
+    ids = written(ids, "fingerprint_components")
     return printed.join(ids, F.col("fingerprint") == F.col("of")).select(F.col("key").alias(key), "fingerprint", "component_id")
 
