@@ -9,14 +9,15 @@ times the speed.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
 import numpy as np
 
 BEFORE_WORD = re.compile(r" (?=\S)")
-# Entries of about 150 bytes; beyond this the cache starts afresh.
-CACHE_WORDS = 1_000_000
+# Entries of about 250 bytes; beyond this the cache starts afresh.
+CACHE_WORDS = 600_000
 ID_TYPE = np.dtype("<u4")
 
 
@@ -66,4 +67,6 @@ class ByteBpe:
 @lru_cache(maxsize=2)
 def load(path: str) -> ByteBpe:
     """The tokenizer of a file, loaded once in each Python worker."""
+    # A Spark task has one core; the tokenizer's own threads would only contend.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ByteBpe(path)

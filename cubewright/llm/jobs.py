@@ -6,10 +6,14 @@ the operators themselves have the wider interfaces.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubewright.llm import decontamination, quality_rules, sharding, simhash
+from cubewright.llm import decontamination, quality_rules, sharding, simhash, token_files, warc
+from cubewright.llm.storage import written
+from cubewright.session import job_dir
 from cubewright.sources.tables import table_path
 
 
@@ -69,3 +73,47 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("leak.items", ","), 256).alias("items_sha256"),
         (F.col("leak.n_hit") > 0).alias("contaminated"),
     )
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page as WARC records, then read the archives back, one row per page."""
+    path = job_dir(spark, "page_archive", fresh=True)
+    warc.write_archives(_table(spark, tables_dir, "pages"), path, "page_id", "url", "html")
+    page = lambda column: F.regexp_extract(column, "^<urn:record:(.*)>$", 1).cast("long")
+    stored = warc.reassemble(warc.read_segments(spark, path)).select(
+        page("record_id").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.when(F.col("type") == "response", F.sha1("payload")).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"),
+        "problem",
+    )
+    stored = written(stored, "archived_pages")
+    # A revisit has the payload of the response that it refers to.
+    held = stored.where("record_type = 'response'").select(
+        F.col("page_id").alias("of"), F.col("payload_bytes").alias("held_bytes"), F.col("payload_digest").alias("held_digest")
+    )
+    revisits = stored.where("record_type = 'revisit'").join(held, F.col("refers_to") == F.col("of"), "left")
+    return stored.where("record_type = 'response'").unionByName(
+        revisits.select(
+            "page_id",
+            F.col("held_bytes").alias("payload_bytes"),
+            F.col("held_digest").alias("payload_digest"),
+            "record_type",
+            "refers_to",
+            "problem",
+        )
+    )
+
+
+def default_tokenizer() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every document's token ids, read the files back: where each starts, its size and checksum."""
+    path = job_dir(spark, "token_files", fresh=True)
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, default_tokenizer())
+    stored = token_files.with_starts(token_files.read_token_files(spark, path, ids=False))
+    return stored.select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
