@@ -16,8 +16,9 @@ from functools import lru_cache
 import numpy as np
 
 BEFORE_WORD = re.compile(r" (?=\S)")
-# Entries of about 250 bytes; beyond this the cache starts afresh.
-CACHE_WORDS = 600_000
+# Entries of about 250 bytes. A full cache becomes the old one, whose words move
+# to the new one as they occur again.
+CACHE_WORDS = 350_000
 ID_TYPE = np.dtype("<u4")
 
 
@@ -30,13 +31,14 @@ class ByteBpe:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers; none for null or empty."""
         if not text:
             return b""
         if len(self.known) > CACHE_WORDS:
-            self.known = {}
+            self.known, self.old = {}, self.known
         first, *rest = BEFORE_WORD.split(text)
         found = list(map(self.known.get, rest))
         if None in found:
@@ -49,7 +51,8 @@ class ByteBpe:
         return [np.array(e.ids, ID_TYPE).tobytes() for e in encoded]
 
     def _learn(self, words: set[str]) -> None:
-        fresh = list(words)
+        self.known.update((word, self.old[word]) for word in words if word in self.old)
+        fresh = [word for word in words if word not in self.known]
         self.known.update(zip(fresh, self._ids([" " + word for word in fresh])))
 
     def token_bytes(self) -> np.ndarray:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubewright.llm import decontamination, quality_rules, sharding, simhash, token_files, warc
+from cubewright.llm import decontamination, lm_scoring, packing, pseudonyms, quality_rules, sharding, simhash, token_counts, token_files, warc
 from cubewright.llm.storage import written
 from cubewright.session import job_dir
 from cubewright.sources.tables import table_path
@@ -117,3 +117,44 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, tables_dir, "documents"), path, default_tokenizer())
     stored = token_files.with_starts(token_files.read_token_files(spark, path, ids=False))
     return stored.select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document; a token across a line's end counts where it starts."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", token_counts.lines_of(F.col("text")).alias("lines"))
+    counted = token_counts.count_tokens(docs, F.col("lines"), default_tokenizer())
+    return counted.select(
+        "doc_id", F.col("tokens.total").alias("doc_tokens"), F.posexplode("tokens.by_section").alias("section", "n_tokens")
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms, and the number of values changed by kind."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, key or pseudonym_key(), found="replaced")
+
+
+def pseudonym_key() -> str:
+    """The secret that PSEUDONYM_KEY holds; without one, pseudonyms anyone can reverse."""
+    return os.environ.get("PSEUDONYM_KEY", "not secret")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training sequence and place of every piece of every document."""
+    return pack_texts(_table(spark, tables_dir, "documents"))
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` packed by their token counts, each with an end token."""
+    whole = F.array(F.coalesce(F.col("text"), F.lit("")))
+    counted = token_counts.count_tokens(docs.select("doc_id", "text"), whole, default_tokenizer())
+    return packing.pack(counted.select("doc_id", (F.col("tokens.total") + 1).alias("size")), "doc_id", "size")
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability by a model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored, train_tokens = lm_scoring.score_texts(_table(spark, tables_dir, "documents"), "doc_id", "text", held_out)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubewright.llm import byte_bpe
-from cubewright.llm.storage import written
 
 FILE_BYTES = 32 << 20
 INDEX_MAGIC = 0x184D2A50
@@ -83,9 +82,7 @@ def write_token_files(
     """Encode every text, append ``end_id``, and write the ids in ascending order of ``key``.
 
     A null or empty text is stored as the end id alone; null keys come first;
-    repeated keys are all kept. Texts are encoded and compressed where they are
-    read, so only compressed frames are shuffled into key order. An empty input
-    writes no documents.
+    repeated keys are all kept. An empty input writes no documents.
     """
     parts = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     end = np.array([end_id], byte_bpe.ID_TYPE).tobytes()
@@ -123,14 +120,14 @@ def write_token_files(
         if frames:
             yield pa.record_batch({"file": [pack_file(partition, number, keys, frames)]})
 
-    frames = docs.select(F.col(key).cast("long").alias("key"), encoded(F.col(text)).alias("frame"))
-    # Finding the key ranges reads the rows once more; from files that is cheap.
-    frames = written(frames, "token_frames")
-    ordered = frames.repartitionByRange(parts, "key").sortWithinPartitions("key", "frame.checksum")
+    # The key ranges are found by reading the rows once more, so texts are encoded
+    # only after they have been dealt out.
+    ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).repartitionByRange(parts, "key")
+    frames = ordered.sortWithinPartitions("key", "text").select("key", encoded("text").alias("frame"))
     # The text writer stores a string's bytes as they are and commits whole files
     # on any file system: one row for each file, closed by the footer.
     (
-        ordered.mapInArrow(files, "file binary")
+        frames.mapInArrow(files, "file binary")
         .select(F.col("file").cast("string"))
         .write.option("maxRecordsPerFile", 1)
         .option("encoding", "ISO-8859-1")
