@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cubewright.llm import quality_rules
+from cubewright.llm import decontamination, jobs, pseudonyms, quality_rules, simhash
 from cubewright.session import job_dir
 from cubewright.sources.tables import table_path
 
@@ -14,8 +15,35 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return quality_rules.keep_good(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest doc_id."""
+    groups = simhash.near_duplicates(docs, "doc_id")
+    first = groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id")
+    return docs.join(first.distinct(), "doc_id", "left_semi").select(docs.columns)
+
+
+def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without passages of the benchmark items."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return decontamination.remove_contamination(docs, items)
+
+
+def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents with pseudonyms in place of personal data."""
+    return pseudonyms.pseudonymise(docs, jobs.pseudonym_key())
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Every document's place in the training sequences."""
+    return jobs.pack_texts(docs)
+
+
 STAGES = [
     ("quality rules", reject_low_quality),
+    ("SimHash near-dedup", drop_near_copies),
+    ("benchmark decontamination", remove_benchmarks),
+    ("PII", replace_personal_data),
+    ("best-fit packing", pack_sequences),
 ]
 
 
