@@ -233,7 +233,8 @@ def _marked(docs: DataFrame, text: str, out: str, automaton: Automaton) -> DataF
         rows = (_judged(shared.value, t.as_py(), b.as_py()) for t, b in zip(texts, before))
         return pa.array(rows, RESULT_ARROW)
 
-    return docs.withColumn(out, leaks(F.col(text), F.col(out)))
+    # Marked so that Spark never searches again for a filter on the result.
+    return docs.withColumn(out, leaks.asNondeterministic()(F.col(text), F.col(out)))
 
 
 def mark_contamination(

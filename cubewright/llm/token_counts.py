@@ -70,4 +70,5 @@ def count_tokens(df: DataFrame, sections: Column, tokenizer: str, rule: str = "f
             rows.append({"total": len(ids), "crossing": crossing, "by_section": by_section.tolist()})
         return pa.array(rows, pa.struct([("total", pa.int64()), ("crossing", pa.int64()), ("by_section", pa.list_(pa.int64()))]))
 
-    return df.withColumn(out, counted(sections))
+    # Marked so that Spark never encodes again for a filter on the counts.
+    return df.withColumn(out, counted.asNondeterministic()(sections))
