@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cubewright import schemas
 from cubewright.functions import integer_text, require, strip_bom
 from cubewright.functions.values import BOM
-from cubewright.specs import MAX_DATASETS, DatasetSpec, by_dataset, key_columns
+from cubewright.specs import DatasetSpec, by_dataset, key_columns
 
 OK = 200
 
@@ -180,10 +180,11 @@ def unpack_cells(cells: DataFrame, specs: tuple[DatasetSpec, ...], carry: tuple[
 
 def chosen_cells(responses: DataFrame, specs: tuple[DatasetSpec, ...], datasets: tuple[str, ...] | None = None) -> DataFrame:
     """Named, typed cells of every chosen response (optionally of some datasets)."""
-    bodies = choose_bodies(responses)
     if datasets is not None:
-        bodies = bodies.where(F.col("dataset").isin(list(datasets)))
-    return unpack_cells(envelope_cells(bodies), specs)
+        # All fetches of a request share its tag, so this drops whole requests
+        # before any body is compared or shuffled.
+        responses = responses.where(F.col("dataset").isin(list(datasets)))
+    return unpack_cells(envelope_cells(choose_bodies(responses)), specs)
 
 
 def present_datasets(responses: DataFrame, specs: tuple[DatasetSpec, ...]) -> tuple[DatasetSpec, ...]:
@@ -193,8 +194,8 @@ def present_datasets(responses: DataFrame, specs: tuple[DatasetSpec, ...]) -> tu
     this reads only the tag and status columns; the answer is at most one row
     per catalogue entry.
     """
-    # One row per tag present in the data; the limit guards against a column of junk.
-    tags = {r[0] for r in responses.where(is_ok()).select("dataset").distinct().limit(MAX_DATASETS + 1).collect()}
+    listed = F.col("dataset").isin([s.dataset for s in specs])
+    tags = {r[0] for r in responses.where(is_ok() & listed).select("dataset").distinct().collect()}
     return tuple(s for s in specs if s.dataset in tags)
 
 

@@ -27,7 +27,7 @@ def panel_from_responses(responses: DataFrame, specs: tuple[DatasetSpec, ...]) -
     present = R.present_datasets(responses, specs)
     if not present:
         raise ValueError("no dataset has a successful fetch; nothing to build")
-    cells = R.chosen_cells(responses, specs, tuple(s.dataset for s in present))
+    cells = R.chosen_cells(responses, specs)
     return P.build_panel(cells, present)
 
 
@@ -54,7 +54,7 @@ def national_panel(spark: SparkSession, tables_dir: str, out: str | None = None)
     present = R.present_datasets(responses, specs)
     if not present:
         raise ValueError("no dataset has a successful fetch; nothing to build")
-    cells = R.chosen_cells(responses, specs, tuple(s.dataset for s in present))
+    cells = R.chosen_cells(responses, specs)
     panel = P.national_panel(cells, present)
     write_json_records(panel.orderBy("kon", "ar"), f"{out}/panel")
     return read_json_records(spark, f"{out}/panel", panel.schema)

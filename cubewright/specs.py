@@ -14,9 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A catalogue is configuration, not data; refuse anything that looks like data.
-MAX_DATASETS = 1000
-
 
 @dataclass(frozen=True)
 class DatasetSpec:
@@ -58,9 +55,7 @@ POPULATION_MEASURE = "BE0101N1"
 
 def specs_from_table(df: DataFrame) -> tuple[DatasetSpec, ...]:
     """Read a ``dataset_specs`` table into specs, in catalogue order."""
-    rows = df.limit(MAX_DATASETS + 1).collect()
-    if len(rows) > MAX_DATASETS:
-        raise ValueError(f"dataset catalogue has more than {MAX_DATASETS} rows")
+    rows = df.collect()
     specs = tuple(
         sorted(
             (
