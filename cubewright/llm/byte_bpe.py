@@ -4,13 +4,15 @@ A byte-level pre-tokeniser always starts a new piece at a space that stands
 before a visible character, so the text between two such spaces encodes the
 same wherever it occurs. Looking those words up in a bounded cache, and giving
 only unseen ones to the tokenizer, yields the ids of the whole text at several
-times the speed.
+times the speed. Every call of the tokenizer has a cost of its own, so the
+unseen words of many texts are encoded together.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +21,8 @@ BEFORE_WORD = re.compile(r" (?=\S)")
 # Entries of about 250 bytes. A full cache becomes the old one, whose words move
 # to the new one as they occur again.
 CACHE_WORDS = 350_000
+# Characters of text whose unseen words are encoded together.
+BLOCK_CHARS = 2_000_000
 ID_TYPE = np.dtype("<u4")
 
 
@@ -33,26 +37,33 @@ class ByteBpe:
         self.known: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit integers; none for null or empty."""
-        if not text:
-            return b""
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of every text as little-endian 32-bit integers; none for null or empty."""
+        block, held = [], 0
+        for text in texts:
+            block.append(BEFORE_WORD.split(text or ""))
+            held += len(text or "")
+            if held > BLOCK_CHARS:
+                yield from self._encode_block(block)
+                block, held = [], 0
+        yield from self._encode_block(block)
+
+    def _encode_block(self, block: list[list[str]]) -> Iterator[bytes]:
         if len(self.known) > CACHE_WORDS:
             self.known, self.old = {}, self.known
-        first, *rest = BEFORE_WORD.split(text)
-        found = list(map(self.known.get, rest))
-        if None in found:
-            self._learn({word for word, ids in zip(rest, found) if ids is None})
-            found = list(map(self.known.__getitem__, rest))
-        return self._ids([first])[0] + b"".join(found)
+        # What stands before the first such space has no space of its own.
+        starts = self._ids([words.pop(0) for words in block])
+        self._learn(set().union(*block).difference(self.known))
+        for start, words in zip(starts, block):
+            yield start + b"".join(map(self.known.__getitem__, words))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, ID_TYPE).tobytes() for e in encoded]
 
     def _learn(self, words: set[str]) -> None:
-        self.known.update((word, self.old[word]) for word in words if word in self.old)
-        fresh = [word for word in words if word not in self.known]
+        fresh = list(words.difference(self.old))
+        self.known.update((word, self.old[word]) for word in words.intersection(self.old))
         self.known.update(zip(fresh, self._ids([" " + word for word in fresh])))
 
     def token_bytes(self) -> np.ndarray:

@@ -62,10 +62,10 @@ def count_tokens(df: DataFrame, sections: Column, tokenizer: str, rule: str = "f
     @F.arrow_udf("struct<total: long, crossing: long, by_section: array<long>>")
     def counted(documents: pa.Array) -> pa.Array:
         bpe, sizes, rows = byte_bpe.load(tokenizer), _token_bytes(tokenizer), []
-        for document in documents:
-            parts = [part or "" for part in document.as_py() or ()]
-            ids = np.frombuffer(bpe.encode("".join(parts)), byte_bpe.ID_TYPE)
-            widths = np.array([len(part.encode("utf-8", "surrogatepass")) for part in parts], np.int64)
+        parts = lambda document: [part or "" for part in document.as_py() or ()]
+        for document, encoded in zip(documents, bpe.encode("".join(parts(document)) for document in documents)):
+            ids = np.frombuffer(encoded, byte_bpe.ID_TYPE)
+            widths = np.array([len(part.encode("utf-8", "surrogatepass")) for part in parts(document)], np.int64)
             by_section, crossing = section_tokens(sizes[ids], widths, rule)
             rows.append({"total": len(ids), "crossing": crossing, "by_section": by_section.tolist()})
         return pa.array(rows, pa.struct([("total", pa.int64()), ("crossing", pa.int64()), ("by_section", pa.list_(pa.int64()))]))

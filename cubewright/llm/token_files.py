@@ -93,8 +93,8 @@ def write_token_files(
 
         packer, bpe = zstandard.ZstdCompressor(), byte_bpe.load(tokenizer)
         frames, sizes, checks = [], [], []
-        for content in texts:
-            ids = bpe.encode(content.as_py()) + end
+        for ids in bpe.encode(content.as_py() for content in texts):
+            ids += end
             frames.append(packer.compress(ids))
             sizes.append(len(ids))
             checks.append(_checksum(ids))

@@ -24,11 +24,12 @@ def plain_ids(tokenizer, text):
 
 def test_cached_encoding_equals_the_tokenizer(tokenizer, monkeypatch):
     monkeypatch.setattr(byte_bpe, "CACHE_WORDS", 50)
+    monkeypatch.setattr(byte_bpe, "BLOCK_CHARS", 40)
     rng, bpe = random.Random(1), byte_bpe.ByteBpe(tokenizer)
     parts = [" ", "  ", "\n", "\t", "a", "The", "'s", "23", "é", " ", " ", "\x1c", "\x85", "!", "<|endoftext|>", "漢"]
-    for _ in range(5000):
-        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
-        assert np.frombuffer(bpe.encode(text), "<u4").tolist() == plain_ids(tokenizer, text)
+    texts = [None, *("".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000))]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in bpe.encode(texts)]
+    assert found == [plain_ids(tokenizer, text) for text in texts]
 
 
 def test_token_files_return_the_ids_in_key_order(spark, tokenizer, tmp_path, monkeypatch):
