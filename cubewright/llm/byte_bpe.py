@@ -5,7 +5,7 @@ before a visible character, so the text between two such spaces encodes the
 same wherever it occurs. Looking those words up in a bounded cache, and giving
 only unseen ones to the tokenizer, yields the ids of the whole text at several
 times the speed. Every call of the tokenizer has a cost of its own, so the
-unseen words of many texts are encoded together.
+unseen words of many texts are joined and encoded together.
 """
 
 from __future__ import annotations
@@ -18,14 +18,22 @@ from functools import lru_cache
 import numpy as np
 
 BEFORE_WORD = re.compile(r" (?=\S)")
+OTHER_SPACE = re.compile(r" (?!\S)")
 # Entries of about 250 bytes. A full cache becomes the old one, whose words move
 # to the new one as they occur again.
 CACHE_WORDS = 350_000
 # Characters of text whose unseen words are encoded together.
 BLOCK_CHARS = 2_000_000
+# Unseen words that the tokenizer gets as one text.
+JOINED_WORDS = 100
 ID_TYPE = np.dtype("<u4")
 
 
+def split_words(text: str) -> list[str]:
+    """The text cut at every space that stands before a visible character."""
+    return BEFORE_WORD.split(text) if OTHER_SPACE.search(text) else text.split(" ")
+
+
 class ByteBpe:
     """A tokenizer file with a cache of encoded words."""
 
@@ -34,6 +42,7 @@ class ByteBpe:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.sizes = self.token_bytes()
         self.known: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -41,7 +50,7 @@ class ByteBpe:
         """The ids of every text as little-endian 32-bit integers; none for null or empty."""
         block, held = [], 0
         for text in texts:
-            block.append(BEFORE_WORD.split(text or ""))
+            block.append(split_words(text or ""))
             held += len(text or "")
             if held > BLOCK_CHARS:
                 yield from self._encode_block(block)
@@ -64,7 +73,19 @@ class ByteBpe:
     def _learn(self, words: set[str]) -> None:
         fresh = list(words.difference(self.old))
         self.known.update((word, self.old[word]) for word in words.intersection(self.old))
-        self.known.update(zip(fresh, self._ids([" " + word for word in fresh])))
+        self.known.update(zip(fresh, self._word_ids(fresh)))
+
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word and the space before it; no token crosses from one word to the next."""
+        joined = [" " + " ".join(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)]
+        ids = b"".join(self._ids(joined))
+        token_ends = np.cumsum(self.sizes[np.frombuffer(ids, ID_TYPE)])
+        word_ends = np.cumsum([1 + len(word.encode()) for word in words])
+        start = 0
+        for last in np.searchsorted(token_ends, word_ends).tolist():
+            end = (last + 1) * ID_TYPE.itemsize
+            yield ids[start:end]
+            start = end
 
     def token_bytes(self) -> np.ndarray:
         """How many bytes of text each id stands for.
