@@ -43,6 +43,13 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds, on any file system Spark reads; nothing if it is not there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [found.getPath().getName() for found in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def ship_python_code() -> None:
     """Pickle this package's functions and classes by value.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +13,7 @@ from cubewright.sources.tables import read_specs
 from cubewright.specs import DatasetSpec, panel_keys, panel_measures
 from cubewright.streaming.sources import read_landing
 from cubewright.streaming.triggers import trigger
-from cubewright.streaming.upsert import read_matching, read_table, replace_by_key
+from cubewright.streaming.upsert import read_matching, read_table, replace_by_key, table_exists
 
 
 def panel_with_all_columns(cells: DataFrame, specs: tuple[DatasetSpec, ...]) -> DataFrame:
@@ -50,11 +49,9 @@ def start_panel_stream(
         cells_path, index_path, panel_path = f"{out}/cells", f"{out}/requests", f"{out}/panel"
         cells = R.unpack_cells(R.envelope_cells(batch), specs).checkpoint()
         index = cells.select("request_id", area).distinct()
-        try:
+        if table_exists(spark, index_path):
             previous = read_matching(spark, index_path, batch.select("request_id"), ["request_id"], buckets)
             index = index.unionByName(previous.select("request_id", area))
-        except AnalysisException:
-            pass
         # Areas whose panel rows change, fixed before any table is rewritten.
         index = index.distinct().checkpoint()
         touched = index.select(area).distinct()
