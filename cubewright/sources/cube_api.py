@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import http.client
 import json
 import os
 import urllib.error
@@ -32,6 +33,9 @@ FETCH_SCHEMA = (
     "body string, fetched_at timestamp_ntz, error string"
 )
 
+# Answers that a task holds before it passes them on.
+HELD_ANSWERS = 100
+
 
 class HttpTransport:
     """POST JSON with a timeout; HTTP errors keep their status and body."""
@@ -41,13 +45,16 @@ class HttpTransport:
         self.headers = {"Content-Type": "application/json", **(headers or {})}
 
     def post(self, request_id: int, url: str, payload: str) -> tuple[int | None, str | None, str | None]:
-        req = urllib.request.Request(url, data=payload.encode("utf-8"), headers=self.headers, method="POST")
         try:
+            req = urllib.request.Request(url, data=payload.encode("utf-8"), headers=self.headers, method="POST")
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as exc:
-            return exc.code, exc.read().decode("utf-8", "replace"), None
-        except (urllib.error.URLError, OSError, ValueError) as exc:
+            try:
+                return exc.code, exc.read().decode("utf-8", "replace"), None
+            except (OSError, http.client.HTTPException) as cut:
+                return exc.code, None, f"{type(cut).__name__}: {cut}"
+        except (OSError, ValueError, http.client.HTTPException) as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
 
 
@@ -84,9 +91,10 @@ def fetch_requests(requests: DataFrame, transport, run_id: str | None = None, pa
     calls = calls.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism, "request_id")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        slices = (batch[i : i + HELD_ANSWERS] for batch in batches for i in range(0, len(batch), HELD_ANSWERS))
+        for calls in slices:
             rows = []
-            for req in batch.itertuples(index=False):
+            for req in calls.itertuples(index=False):
                 status, body, error = transport.post(int(req.request_id), req.url, req.payload)
                 rows.append(
                     {

@@ -32,6 +32,12 @@ def test_unreachable_service_lands_errors_not_crashes(spark, data_root):
     assert len(landed) == 3 and all(r.status is None and r.error for r in landed)
 
 
+def test_addresses_that_cannot_be_asked_land_errors():
+    for url in ("http://a b.invalid/x", "no address", "http://[x"):
+        status, body, error = HttpTransport(timeout=2.0).post(1, url, "{}")
+        assert status is None and body is None and error
+
+
 def test_indented_json_array_reads_as_records(spark, tmp_path):
     path = tmp_path / "panel.json"
     records = [{"region": "A", "kon": 1, "ar": 2000, "folkmangd": 5}, {"region": "A", "kon": 2, "ar": 2000, "folkmangd": None}]
