@@ -50,6 +50,15 @@ def strip_bom(c: Column | str) -> Column:
     return F.when(c.startswith(BOM), F.substr(c, F.lit(2))).otherwise(c)
 
 
+def one_json_value(c: Column | str) -> Column:
+    """True when the text is a single complete JSON value.
+
+    Spark's JSON functions stop at the end of the first value and would accept
+    any text after it.
+    """
+    return F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))).eqNullSafe(F.lit(1))
+
+
 def case_when_zero(selector: Column | str, code, value: Column | str) -> Column:
     """The measure when the selector equals the code, otherwise 0.
 

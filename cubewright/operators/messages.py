@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cubewright import schemas
+from cubewright.functions.values import one_json_value
 
 RECORD_ARRAY = T.ArrayType(schemas.MESSAGE_RECORD)
 NUMERIC_FIELDS = [f for f in schemas.PANEL_FIELDS if f != "region"]
@@ -22,16 +23,15 @@ NUMERIC_FIELDS = [f for f in schemas.PANEL_FIELDS if f != "region"]
 def message_shape(value: str = "value") -> Column:
     """'ok' for a non-empty JSON array of objects, 'empty' for ``[]``, else 'invalid'.
 
-    The value is parsed once into a VARIANT; truncated text, a bare object, a
-    scalar or an array holding anything but objects is 'invalid'.
+    Truncated text, text after the array, a bare object, a scalar or an array
+    holding anything but objects is 'invalid'. An object may repeat a name.
     """
-    doc = F.try_parse_json(F.col(value))
-    items = F.try_variant_get(doc, "$", "array<variant>")
-    all_objects = F.forall(items, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
+    size = F.when(one_json_value(value), F.json_array_length(F.col(value)))
+    objects = F.from_json(F.col(value), "array<map<string, string>>")
+    all_objects = (F.size(objects) == size) & F.forall(objects, lambda o: o.isNotNull())
     return (
-        F.when(items.isNull(), F.lit("invalid"))
-        .when(F.size(items) == 0, F.lit("empty"))
-        .when(all_objects, F.lit("ok"))
+        F.when(size == 0, F.lit("empty"))
+        .when((size > 0) & F.coalesce(all_objects, F.lit(False)), F.lit("ok"))
         .otherwise(F.lit("invalid"))
     )
 
@@ -42,7 +42,7 @@ def decode_records(value: str = "value") -> Column:
     Numbers are read as text and cast, so an absent, null or non-integer field
     becomes null instead of dropping the whole message.
     """
-    parsed = F.from_json(F.when(F.json_array_length(F.col(value)).isNotNull(), F.col(value)), RECORD_ARRAY)
+    parsed = F.from_json(F.when(message_shape(value) == "ok", F.col(value)), RECORD_ARRAY)
     return F.transform(
         parsed,
         lambda r: F.struct(

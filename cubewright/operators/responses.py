@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cubewright import schemas
 from cubewright.functions import integer_text, require, strip_bom
-from cubewright.functions.values import BOM
+from cubewright.functions.values import BOM, one_json_value
 from cubewright.specs import DatasetSpec, by_dataset, key_columns
 
 OK = 200
@@ -125,11 +125,13 @@ def choose_bodies(responses: DataFrame) -> DataFrame:
 def envelope_cells(bodies: DataFrame, carry: tuple[str, ...] = ("response_id", "request_id", "dataset")) -> DataFrame:
     """One row per element of each body's ``data`` array, key and values as text.
 
-    One leading U+FEFF is removed. A body that is not a JSON object, or whose
+    One leading U+FEFF is removed. A body that is not one JSON object, or whose
     ``data`` is missing, null or empty, fails the job. ``position`` is the
     0-based index of the cell in ``data``.
     """
-    data = F.from_json(strip_bom(F.col("body")), schemas.ENVELOPE, {"mode": "FAILFAST"})["data"]
+    text = strip_bom(F.col("body"))
+    data = F.from_json(text, schemas.ENVELOPE, {"mode": "FAILFAST"})["data"]
+    data = F.when(one_json_value(text), data)
     exploded = bodies.select(*carry, F.posexplode_outer(data).alias("position", "_cell"))
     checked = require(
         exploded,
@@ -210,7 +212,8 @@ def validate_responses(responses: DataFrame, specs: tuple[DatasetSpec, ...]) ->
     body is parsed once into a VARIANT; the check never fails the job and runs
     row by row before the de-duplication, so bodies never cross a shuffle.
     """
-    doc = F.try_parse_json(strip_bom(F.col("body")))
+    text = strip_bom(F.col("body"))
+    doc = F.when(one_json_value(text), F.try_parse_json(text))
     data = F.try_variant_get(doc, "$.data", "array<variant>")
     expected = by_dataset(specs, lambda s: F.lit(len(s.key_names)))
 

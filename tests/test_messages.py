@@ -56,10 +56,13 @@ def test_shapes(spark):
             ("m5", 1, "A", 0, 1, "[1, 2]"),
             ("m6", 1, "A", 0, 1, '[{"a":1}, 3]'),
             ("m6", 1, "A", 0, 2, '[{"a":1}, 3]'),
+            ("m7", 1, "A", 0, 1, "[null]"),
+            ("m8", 1, "A", 0, 1, '[{"a":1}] more'),
+            ("m9", 1, "A", 0, 1, '[{"a":1, "a":{"b":[2]}}]'),
         ],
     )
     poison = sorted((r.message_id, r.reason) for r in M.poison_messages(df).collect())
-    assert poison == [("m2", "empty"), ("m3", "invalid"), ("m4", "invalid"), ("m5", "invalid"), ("m6", "invalid")]
+    assert poison == [("m2", "empty"), *((f"m{n}", "invalid") for n in range(3, 9))]
 
 
 def test_newest_usable_snapshot_wins_and_replay_does_not_double(spark):

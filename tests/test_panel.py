@@ -196,6 +196,7 @@ def test_validation_names_the_first_problem(spark):
             (6, 10, "folkmangd", 200, body([(["A", "1", "2000"], [" 7 "])], bom=True), 5),
             (6, 10, "folkmangd", 200, body([(["A", "1", "2000"], [" 7 "])], bom=True), 5),
             (7, 10, "folkmangd", 200, None, 6),
+            (8, 10, "folkmangd", 200, body([(["A", "1", "2000"], ["7"])]) + " more", 7),
         ],
     )
     got = {r.response_id: (r.problem, r.has_bom) for r in validate_responses(resp, SPECS).collect()}
@@ -207,4 +208,12 @@ def test_validation_names_the_first_problem(spark):
         5: ("bad_value", False),
         6: (None, True),
         7: ("invalid_json", False),
+        8: ("invalid_json", False),
     }
+
+
+def test_text_after_the_body_fails(spark):
+    # A body made up for the test: a whole object, then more text.
+    resp = responses(spark, [(1, 10, "folkmangd", 200, body([(["A", "1", "2000"], ["7"])]) + " more", 0)])
+    with pytest.raises(Exception, match="no data cells"):
+        R.chosen_cells(resp, SPECS).collect()
