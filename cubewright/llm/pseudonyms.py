@@ -78,13 +78,26 @@ def _card(found: re.Match, change: Change) -> str | None:
 
 
 def _phone(found: re.Match, change: Change) -> str | None:
-    """Ten-digit phone numbers: area and exchange codes keep starting with 2-9."""
+    """Ten-digit phone numbers.
+
+    Those whose area and exchange codes start with 2-9, as the numbering plan
+    has it, are permuted among themselves, and so are all others.
+    """
     digits = re.sub(r"\D", "", found["number"])
-    area, exchange, line = int(digits[:3]) - 200, int(digits[3:6]) - 200, int(digits[6:])
-    value = change((area * 800 + exchange) * 10**4 + line, 800 * 800 * 10**4)
-    rest, line = divmod(value, 10**4)
-    area, exchange = divmod(rest, 800)
-    fresh = iter(f"{area + 200}{exchange + 200}{line:04}")
+    area, exchange, line = int(digits[:3]), int(digits[3:6]), int(digits[6:])
+    low_areas = 200 * 10**7
+    if area >= 200 and exchange >= 200:
+        value = change(((area - 200) * 800 + exchange - 200) * 10**4 + line, 800 * 800 * 10**4)
+        rest, line = divmod(value, 10**4)
+        area, exchange = (part + 200 for part in divmod(rest, 800))
+    else:
+        # First the numbers with an area code below 200, then the rest with such an exchange code.
+        value = int(digits) if area < 200 else low_areas + ((area - 200) * 200 + exchange) * 10**4 + line
+        value = change(value, low_areas + 800 * 200 * 10**4)
+        rest, line = divmod(value if value < low_areas else value - low_areas, 10**4)
+        area, exchange = divmod(rest, 1000 if value < low_areas else 200)
+        area += 0 if value < low_areas else 200
+    fresh = iter(f"{area:03}{exchange:03}{line:04}")
     start = found.start("number") - found.start()
     return found[0][:start] + re.sub(r"\d", lambda _: next(fresh), found["number"])
 
@@ -172,7 +185,13 @@ KINDS = (
         r"(?<![\d./-])(?:(?P<ymd>\d{4}(?P<a>[-/.])\d{2}(?P=a)\d{2})|(?P<dmy>\d{2}(?P<b>[-/.])\d{2}(?P=b)\d{4}))(?![\d/-]|\.\d)",
         _date,
     ),
-    Kind("phone", r"(?<![\d.-])(?:\+?1[ .-]?)?(?P<number>\(?[2-9]\d{2}\)?[ .-]?[2-9]\d{2}[ .-]?\d{4})(?![\d-]|\.\d)", _phone),
+    # After +1 or with a bracketed area code any digits are a phone number; others must keep to the numbering plan.
+    Kind(
+        "phone",
+        r"(?<![\d.-])(?:(?:\+?1[ .-]?)?(?=\(?[2-9]\d{2}\)?[ .-]?[2-9])|\+1[ .-]?|(?:1[ .-]?)?(?=\(\d{3}\)))"
+        r"(?P<number>\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4})(?![\d-]|\.\d)",
+        _phone,
+    ),
 )
 # No format can match a text without a digit, an @ or an assigned secret.
 WORTH_A_LOOK = r"[0-9@]|(?i:password|passwd|pwd|secret|token|api[_-]?key)"

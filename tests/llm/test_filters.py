@@ -143,6 +143,25 @@ def test_pseudonyms_keep_the_format(text, kind, shape):
     assert pseudonyms.Pseudonymiser("other")(text)[0] != fresh
 
 
+def test_numbers_written_as_phones_change_whatever_their_codes():
+    change = pseudonyms.Pseudonymiser("k")
+    texts = ["+1 (017) 555-7713", "(117) 555-7713", "+1 828-055-7713", "+10175557713", "1 (828) 155 7713"]
+    for text in texts:
+        fresh, counts = change(text)
+        assert counts == {"phone": 1} and fresh != text and re.sub(r"\d", "0", fresh) == re.sub(r"\d", "0", text)
+    assert change("0175557713 and 017-555-7713") == ("0175557713 and 017-555-7713", {})
+    assert change("+1 (828) 555-0282")[0][4:7] == change("8285550282")[0][:3]
+
+
+def test_phone_numbers_stay_apart_and_can_be_reversed():
+    rng = random.Random(5)
+    place = re.compile(r"(?P<number>\d{10})")
+    send = lambda number, back: pseudonyms._phone(place.match(number), lambda v, size: pseudonyms.permute(v, size, b"k", back))
+    edges = ["0000000000", "1999999999", "2000000000", "2001999999", "2002000000", "9991999999", "9999999999"]
+    for number in edges + [f"{rng.randrange(10**10):010}" for _ in range(500)]:
+        assert send(send(number, False), True) == number
+
+
 def test_invalid_numbers_and_null_texts_stay(spark):
     texts = ["card 4111 1111 1111 1112", "999.1.1.1", "2020-02-30", "000-12-3456", "plain", "", None]
     table = docs(spark, *texts)
