@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import hmac
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import lru_cache
 from hashlib import sha256, shake_256
+from itertools import chain
 from math import isqrt
 
 import pyarrow as pa
@@ -64,6 +65,16 @@ def _luhn_digit(digits: str) -> str:
 
 
 Change = Callable[[int, int], int]
+# A number next to others starts and ends at a space, or at a hyphen between digits.
+CARD_SHAPES = tuple(
+    re.compile(rf"(?:(?<![\d.-])|(?<=\d-))(?:{digits})(?!\d|\.\d|-(?!\d))", re.ASCII)
+    for digits in (
+        r"\d{13,19}",
+        r"[2-9]\d{3}([ -])\d{4}\1\d{4}\1\d{4}\1\d{3}",
+        r"[2-9]\d{3}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])(?:\d{6}\2\d{4,5}|\d{5}\2\d{6})|[2-9]\d{7}[ -]\d{8}",
+    )
+)
+ANY_CARD = re.compile(r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]|\.\d)", re.ASCII)
 
 
 def _card(found: re.Match, change: Change) -> str | None:
@@ -77,6 +88,21 @@ def _card(found: re.Match, change: Change) -> str | None:
     return re.sub(r"\d", lambda _: next(fresh), found[0])
 
 
+def _card_places(found: re.Match) -> Iterator[re.Match]:
+    """Where a card number may stand in a run of numbers, the likeliest places first.
+
+    Next to other numbers, cards are told by their usual groups of digits: any
+    groups would turn many rows of plain numbers into cards.
+    """
+    text, start, end = found.string, *found.span()
+    for shape in CARD_SHAPES:
+        at = start
+        while place := shape.search(text, at, end):
+            yield place
+            at = place.start() + 1
+    yield from ANY_CARD.finditer(text, start, end)
+
+
 def _phone(found: re.Match, change: Change) -> str | None:
     """Ten-digit phone numbers.
 
@@ -167,6 +193,8 @@ class Kind:
     name: str
     pattern: str
     replace: Callable[[re.Match, Change], str | None]
+    # The places to try within a match of the pattern.
+    places: Callable[[re.Match], Iterable[re.Match]] = lambda found: (found,)
 
 
 KINDS = (
@@ -177,7 +205,7 @@ KINDS = (
         r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)(?P<value>[A-Za-z0-9_+/.~-]{6,})",
         _named,
     ),
-    Kind("card", r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]|\.\d)", _card),
+    Kind("card", r"(?<![\d.-])\d(?:[ -]?\d){12,}(?![\d-]|\.\d)", _card, _card_places),
     Kind("social_security", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
     Kind("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", _address),
     Kind(
@@ -202,16 +230,16 @@ class Pseudonymiser:
 
     def __init__(self, key: str, kinds: tuple[Kind, ...] = KINDS):
         keys = {kind.name: hmac.digest(key.encode(), kind.name.encode(), sha256) for kind in kinds}
-        self.kinds = [(k.name, re.compile(k.pattern, re.ASCII), k.replace, keys[k.name]) for k in kinds]
+        self.kinds = [(k.name, re.compile(k.pattern, re.ASCII), k.places, k.replace, keys[k.name]) for k in kinds]
 
     def __call__(self, text: str) -> tuple[str, dict[str, int]]:
         """The changed text and how many values of each kind changed."""
         taken: list[tuple[int, int, str]] = []
         used = bytearray(len(text))
         counts: dict[str, int] = {}
-        for name, pattern, replace, key in self.kinds:
+        for name, pattern, places, replace, key in self.kinds:
             change = lambda value, size: permute(value, size, key)
-            for found in pattern.finditer(text):
+            for found in chain.from_iterable(map(places, pattern.finditer(text))):
                 start, end = found.span()
                 if any(used[start:end]):
                     continue

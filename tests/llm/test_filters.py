@@ -162,6 +162,15 @@ def test_phone_numbers_stay_apart_and_can_be_reversed():
         assert send(send(number, False), True) == number
 
 
+@pytest.mark.parametrize("card", ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "41111111 11111111"])
+def test_cards_next_to_other_numbers_change(card):
+    change = pseudonyms.Pseudonymiser("k")
+    alone = change(card)[0]
+    for around in ("{} 12/27", "{} 08/29", "{} 124", "{} 7042", "12 {}", "1235 {}", "12 {} 08/29", "no 70421 {} 125 12/27", "{} 2020-02-30"):
+        assert change(around.format(card)) == (around.format(alone), {"card": 1})
+    assert change(f"{card} {card}") == (f"{alone} {alone}", {"card": 2})
+
+
 def test_invalid_numbers_and_null_texts_stay(spark):
     texts = ["card 4111 1111 1111 1112", "999.1.1.1", "2020-02-30", "000-12-3456", "plain", "", None]
     table = docs(spark, *texts)
