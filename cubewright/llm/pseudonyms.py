@@ -221,8 +221,8 @@ KINDS = (
         _phone,
     ),
 )
-# No format can match a text without a digit, an @ or an assigned secret.
-WORTH_A_LOOK = r"[0-9@]|(?i:password|passwd|pwd|secret|token|api[_-]?key)"
+# No format can match a text without a digit, an @, an access key's start or an assigned secret.
+WORTH_A_LOOK = r"[0-9@]|AKIA|ASIA|(?i:password|passwd|pwd|secret|token|api[_-]?key)"
 
 
 class Pseudonymiser:
@@ -278,7 +278,7 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text", found: str | None
             ["text", "counts"],
         )
 
-    # Texts without a digit or secret never leave the JVM.
+    # Texts without any of these never leave the JVM.
     look = F.col(text).rlike(WORTH_A_LOOK)
     result = df.withColumn("__changed", changed(F.when(look, F.col(text)).otherwise("")))
     result = result.withColumn(text, F.when(look, F.col("__changed.text")).otherwise(F.col(text)))

@@ -179,6 +179,12 @@ def test_invalid_numbers_and_null_texts_stay(spark):
     assert {r.doc_id: r.text for r in changed.collect()} == dict(enumerate(texts))
 
 
+def test_access_keys_of_letters_only_change(spark):
+    texts = ["key AKIA" + "QWERTYUIOPASDFGH", "key ASIA" + "QWERTYUIOPASDFGH"]
+    changed = pseudonyms.pseudonymise(docs(spark, *texts), "k", found="counts").collect()
+    assert all(r.counts == {"access_key": 1} and r.text != texts[r.doc_id] for r in changed)
+
+
 def test_digest_of_no_items_is_that_of_an_empty_text(spark, data_root):
     from cubewright.llm import jobs
 
