@@ -35,7 +35,7 @@ class Rule:
 
 
 RULES = (
-    Rule("n_words", least=20, most=100_000),
+    Rule("n_words", least=20),
     Rule("repeated_word_ratio", most=0.3),
     Rule("mean_word_chars", least=3, most=10),
     Rule("symbol_ratio", most=0.1),

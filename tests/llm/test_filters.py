@@ -49,6 +49,12 @@ def test_quality_rules_reject_by_name_and_keep_columns(spark):
     assert quality_rules.keep_good(table.limit(0)).count() == 0
 
 
+def test_long_texts_are_judged_by_their_quality(spark):
+    clean = " ".join(f"the word{i}" for i in range(60_000))
+    broken = {r.doc_id: r.quality.broken_rules for r in quality_rules.measure_quality(docs(spark, clean, "the word " * 60_000)).collect()}
+    assert broken == {0: [], 1: ["repeated_word_ratio"]}
+
+
 def test_golay_keys_meet_for_every_three_bit_change():
     rng = random.Random(2)
     import numpy as np
