@@ -256,16 +256,14 @@ def mark_contamination(
     return marked
 
 
-def remove_contamination(
-    docs: DataFrame, items: DataFrame, text: str = "text", most_words: int = 200, most_share: float = 0.2
-) -> DataFrame:
+def remove_contamination(docs: DataFrame, items: DataFrame, text: str = "text", most_share: float = 0.2) -> DataFrame:
     """``docs`` without test passages, with ``docs``'s own columns.
 
     Contaminated spans are cut out of the text. A document that loses more than
-    ``most_words`` words or more than ``most_share`` of its words goes altogether;
-    one without contamination stays as it is.
+    ``most_share`` of its words goes altogether; one without contamination stays
+    as it is.
     """
     marked = mark_contamination(docs, items, text, out="__leak")
     leak = F.col("__leak")
-    heavy = (leak["n_hit"] > most_words) | (leak["n_hit"] > most_share * leak["n_words"])
+    heavy = leak["n_hit"] > most_share * leak["n_words"]
     return marked.where(~heavy).withColumn(text, F.coalesce(leak["cleaned"], F.col(text))).drop("__leak")

@@ -122,6 +122,15 @@ def test_contaminated_spans_go_and_clean_texts_stay(spark, monkeypatch):
     assert decontamination.mark_contamination(table, items.limit(0)).where("leak.n_hit > 0").count() == 0
 
 
+def test_long_texts_lose_only_their_contaminated_spans(spark):
+    passages = [" ".join(f"item{n}word{i}" for i in range(50)) for n in range(5)]
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    clean = [" ".join(f"n{n}w{i}" for i in range(400)) for n in range(5)]
+    text = " ".join(f"{c} {p}" for c, p in zip(clean, passages))
+    kept = decontamination.remove_contamination(docs(spark, text), items).collect()
+    assert [r.text.split() for r in kept] == [" ".join(clean).split()]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 97, 1000])
 def test_permutation_is_one_to_one_and_reversible(size):
     sent = [pseudonyms.permute(v, size, b"key") for v in range(size)]
