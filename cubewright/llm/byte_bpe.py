@@ -5,7 +5,8 @@ before a visible character, so the text between two such spaces encodes the
 same wherever it occurs. Looking those words up in a bounded cache, and giving
 only unseen ones to the tokenizer, yields the ids of the whole text at several
 times the speed. Every call of the tokenizer has a cost of its own, so the
-unseen words of many texts are joined and encoded together.
+unseen words of many texts are joined and encoded together. A text that
+contains one of the vocabulary's added tokens is encoded as a whole.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ class ByteBpe:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added)) if added else None
         self.sizes = self.token_bytes()
         self.known: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -50,7 +52,9 @@ class ByteBpe:
         """The ids of every text as little-endian 32-bit integers; none for null or empty."""
         block, held = [], 0
         for text in texts:
-            block.append(split_words(text or ""))
+            # An added token may take in the spaces around it or cut a word.
+            whole = self.added and self.added.search(text or "")
+            block.append([text] if whole else split_words(text or ""))
             held += len(text or "")
             if held > BLOCK_CHARS:
                 yield from self._encode_block(block)

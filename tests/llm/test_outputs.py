@@ -4,11 +4,13 @@ import os
 import random
 import re
 from collections import Counter
+from functools import lru_cache
 from math import log10
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cubewright.llm import byte_bpe, lm_scoring, packing, sharding, token_counts, token_files, warc
 
@@ -18,8 +20,13 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@lru_cache
+def plain_tokenizer(path):
+    return Tokenizer.from_file(path)
+
+
 def plain_ids(tokenizer, text):
-    return byte_bpe.load(tokenizer).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return plain_tokenizer(tokenizer).encode(text or "", add_special_tokens=False).ids
 
 
 def test_cached_encoding_equals_the_tokenizer(tokenizer, monkeypatch):
@@ -90,7 +97,7 @@ def test_chunk_framing_is_checked():
 
 
 def test_section_counts_add_up(spark, tokenizer):
-    texts = ["one\ntwo words\n\nlast", "", None, "\n\n\n", "café 漢字\nx"]
+    texts = ["one\ntwo words\n\nlast", "", None, "\n\n\n", "café 漢字\nx", "one<|endoftext|>\n two"]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
     for rule in token_counts.RULES:
         for row in token_counts.count_tokens(rows, token_counts.lines_of(F.col("text")), tokenizer, rule).collect():
