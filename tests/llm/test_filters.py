@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from cubewright.llm import decontamination, pseudonyms, quality_rules, simhash
 
 GOOD = "the cat and the dog were in the garden when it began to rain on that day, so they ran home for tea"
@@ -80,6 +81,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.near_duplicates(docs(spark, "x").limit(0), "doc_id").count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in ("a", "b", "c", "d")]
+    rows = [(None, texts[0]), (5, texts[1]), (5, texts[1]), (None, texts[2]), (7, texts[2]), (3, texts[2]), (None, texts[3]), (None, texts[3])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == list(zip(texts, [None, 5, 3, None]))
+
+
 def found_plainly(items, text, window):
     """Every window of every item compared with every place of the text."""
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
