@@ -79,7 +79,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page as WARC records, then read the archives back, one row per page."""
     path = job_dir(spark, "page_archive", fresh=True)
     warc.write_archives(_table(spark, tables_dir, "pages"), path, "page_id", "url", "html")
-    page = lambda column: F.regexp_extract(column, "^<urn:record:(.*)>$", 1).cast("long")
+    # Records of pages without an id have names of another form.
+    page = lambda column: F.regexp_extract(column, "^<urn:record:(.*)>$", 1).try_cast("long")
     stored = warc.reassemble(warc.read_segments(spark, path)).select(
         page("record_id").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),

@@ -61,21 +61,23 @@ def write_archives(df: DataFrame, path: str, key: str, url: str, payload: str) -
     ``key`` names the record and must identify the payload. Of the records with
     equal payloads of at least 1000 bytes, the one with the largest key holds the
     payload and the others are ``revisit`` records that refer to it. A null
-    payload is stored as an empty one, a null url as an empty one, and a null
-    key as an empty name.
+    payload is stored as an empty one and a null url as an empty one. Every row
+    with a null key gets a random name of the form ``<urn:uuid:...>``.
     """
     content = F.coalesce(F.col(payload), F.lit("")).cast("binary")
     records = df.select(F.col(key).alias("id"), F.coalesce(F.col(url), F.lit("")).alias("url"), content.alias("payload"))
     first = written(revisited(records), "archive_revisits")
     stored = records.withColumn("digest", F.sha1("payload")).join(first, "digest", "left")
     stored = stored.withColumn("revisit", F.coalesce(F.col("first_id") != F.col("id"), F.lit(False)))
-    name = lambda column: F.concat(F.lit("<urn:record:"), F.coalesce(F.col(column).cast("string"), F.lit("")))
+    named = lambda column: F.concat(F.lit("<urn:record:"), F.col(column).cast("string"))
+    # Drawn before a record is cut into segments, which all carry it.
+    stored = stored.withColumn("name", F.coalesce(named("id"), F.concat(F.lit("<urn:uuid:"), F.uuid())))
 
     http = f"HTTP/1.1 200 OK{EOL}Content-Type: text/html; charset=utf-8{EOL}Transfer-Encoding: chunked{EOL}{EOL}"
     block = F.when(F.col("revisit"), F.lit(http).cast("binary")).otherwise(_binary(http, _chunked(F.col("payload"))))
     segments = stored.withColumn("block", block).withColumn("length", F.octet_length("block"))
     segments = segments.select(
-        "id", "url", "digest", "revisit", "first_id", "length", F.posexplode(_pieces(F.col("block"), SEGMENT_BYTES)).alias("at", "part")
+        "name", "url", "digest", "revisit", "first_id", "length", F.posexplode(_pieces(F.col("block"), SEGMENT_BYTES)).alias("at", "part")
     )
 
     number, last = F.col("at") + 1, F.col("at") * SEGMENT_BYTES + F.octet_length("part") == F.col("length")
@@ -85,15 +87,15 @@ def write_archives(df: DataFrame, path: str, key: str, url: str, payload: str) -
     header = F.concat(
         F.lit("WARC/1.1" + EOL),
         field("WARC-Type", F.when(continued, "continuation").when(F.col("revisit"), "revisit").otherwise("response")),
-        field("WARC-Record-ID", name("id"), F.when(continued, F.concat(F.lit("#"), number.cast("string"))).otherwise(""), F.lit(">")),
+        field("WARC-Record-ID", F.col("name"), F.when(continued, F.concat(F.lit("#"), number.cast("string"))).otherwise(""), F.lit(">")),
         field("WARC-Target-URI", F.regexp_replace("url", "[\\r\\n]+", " ")),
         field("WARC-Date", F.lit("1970-01-01T00:00:00Z")),
         field("WARC-Payload-Digest", F.lit("sha1:"), F.col("digest")),
-        F.when(continued, field("WARC-Segment-Origin-ID", name("id"), F.lit(">"))).otherwise(""),
+        F.when(continued, field("WARC-Segment-Origin-ID", F.col("name"), F.lit(">"))).otherwise(""),
         F.when(segmented, field("WARC-Segment-Number", number.cast("string"))).otherwise(""),
         F.when(continued & last, field("WARC-Segment-Total-Length", F.col("length").cast("string"))).otherwise(""),
         F.when(F.col("revisit"), field("WARC-Profile", F.lit(REVISIT_PROFILE))).otherwise(""),
-        F.when(F.col("revisit"), field("WARC-Refers-To", name("first_id"), F.lit(">"))).otherwise(""),
+        F.when(F.col("revisit"), field("WARC-Refers-To", named("first_id"), F.lit(">"))).otherwise(""),
         field("Content-Type", F.lit("application/http; msgtype=response")),
         field("Content-Length", F.octet_length("part").cast("string")),
         F.lit(EOL),

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cubewright.llm import byte_bpe, lm_scoring, packing, sharding, token_counts, token_files, warc
+from cubewright.llm import byte_bpe, jobs, lm_scoring, packing, sharding, token_counts, token_files, warc
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +88,17 @@ def test_archives_return_every_payload(spark, tmp_path, monkeypatch):
     assert {r.problem for r in damaged} == {"a segment is missing"}
 
 
+def test_pages_without_an_id_keep_their_contents(spark, tmp_path):
+    pages = [(None, "one " * 20_000), (None, "two " * 20_000), (None, "two " * 20_000), (None, "short"), (4, "two " * 20_000)]
+    spark.createDataFrame([(k, "http://x/", h) for k, h in pages], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    warc.write_archives(spark.read.parquet(str(tmp_path / "pages.parquet")), str(tmp_path / "warc"), "page_id", "url", "html")
+    stored = warc.reassemble(warc.read_segments(spark, str(tmp_path / "warc"))).collect()
+    assert not any(r.problem for r in stored)
+    assert sorted(bytes(r.payload).decode() for r in stored) == sorted(h for _, h in pages)
+    found = jobs.page_archive(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes) for r in found) == sorted((k or 0, len(h)) for k, h in pages)
+
+
 def test_chunk_framing_is_checked():
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
     assert warc.unchunked(head + b"3;x=1\r\nabc\r\nA\r\n0123456789\r\n0\r\n\r\n") == (b"abc0123456789", None)
