@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cubewright.llm import decontamination, lm_scoring, packing, pseudonyms, quality_rules, sharding, simhash, token_counts, token_files, warc
+from cubewright.llm import decontamination, lm_scoring, mixing, packing, pseudonyms, quality_rules, sharding, simhash, token_counts, token_files, warc
 from cubewright.llm.storage import written
 from cubewright.session import job_dir
 from cubewright.sources.tables import table_path
@@ -159,3 +159,18 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def document_mix(spark: SparkSession, tables_dir: str, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
+    """How many words of each document a mix of one and a half corpora takes, no source more than twice.
+
+    The sources get the ``weights`` in turn, in their order by code point with the null source last.
+    """
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size"))
+    # One row for each source, so the window over all of them is small.
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    sources = _table(spark, tables_dir, "documents").select("source").distinct()
+    weighted = sources.withColumn("weight", F.get(F.array(*map(F.lit, weights)), number % len(weights)))
+    mixed = mixing.mix(docs, weighted, share=1.5, most_epochs=2.0)
+    return mixed.select("doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.copies")).alias("taken"))
