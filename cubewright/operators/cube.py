@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubewright.functions import counted_long, integer_text
@@ -84,6 +84,40 @@ def latest_release(
     )
 
 
+def figure_history(cube: DataFrame) -> DataFrame:
+    """Every figure a cell ever had, with the time from which and until which it held.
+
+    One row per cell and period: ``figure`` (null if the text is no integer),
+    the ``delivery_id`` that brought it, ``valid_from`` and ``valid_to`` (null
+    for the current figure). Deliveries that repeat the figure before them
+    prolong its period, so a cell's periods neither overlap nor leave gaps. Of
+    deliveries published at the same time the largest id counts, and of several
+    texts in one delivery the largest.
+
+    Copies and same-time deliveries are reduced map-side first. What is left of
+    a cell, one row per publication, is read in order without being collected.
+    """
+    cell = ["_cell_hash", *CELL_DIMENSIONS]
+    hashed = complete_cells(cube).withColumn("_cell_hash", F.xxhash64(*CELL_DIMENSIONS))
+    published = (
+        hashed.groupBy(*cell, "published_at")
+        .agg(F.max(F.struct("delivery_id", "val")).alias("_last"))
+        .select(*cell, "published_at", "_last.delivery_id", counted_long("_last.val").alias("figure"))
+    )
+    in_order = Window.partitionBy(*cell).orderBy("published_at")
+    before = F.lag(F.struct("figure")).over(in_order)
+    changed = published.withColumn("_before", before).where(
+        F.col("_before").isNull() | ~F.col("figure").eqNullSafe(F.col("_before.figure"))
+    )
+    return changed.select(
+        *CELL_DIMENSIONS,
+        "figure",
+        "delivery_id",
+        F.col("published_at").alias("valid_from"),
+        F.lead("published_at").over(in_order).alias("valid_to"),
+    )
+
+
 def current_counts(cube: DataFrame, measure: str) -> DataFrame:
     """Current cells of one measure, with the figure parsed as ``count``.
 

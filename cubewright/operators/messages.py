@@ -85,6 +85,65 @@ def current_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def followers(messages: DataFrame) -> DataFrame:
+    """``message_id`` of every usable message with the ``next`` one of its shard, null for the last.
+
+    Messages follow each other by enqueue time, snapshot id and message id.
+    The order is found hour by hour, and the hours are then linked, so a shard
+    that is published very often spreads over its hours.
+    """
+    message = F.struct("enqueued_at", "snapshot_id", "message_id").alias("message")
+    usable = messages.where(message_shape() == "ok").select("shard", F.date_trunc("hour", "enqueued_at").alias("hour"), message).distinct()
+    # Copies of a message are one message, whatever else differs.
+    usable = usable.groupBy("message.message_id").agg(F.min(F.struct("shard", "hour", "message")).alias("first")).select("first.*")
+    hours = usable.groupBy("shard", "hour").agg(F.min("message").alias("first"))
+    next_hour = F.lead("first").over(Window.partitionBy("shard").orderBy("hour")).alias("next_hour")
+    hours = hours.select(F.col("shard").alias("of"), F.col("hour").alias("at"), next_hour)
+    in_hour = F.lead("message").over(Window.partitionBy("shard", "hour").orderBy("message"))
+    return (
+        usable.withColumn("next", in_hour)
+        .join(hours, F.col("shard").eqNullSafe(F.col("of")) & F.col("hour").eqNullSafe(F.col("at")))
+        .select("message.message_id", "message.snapshot_id", "shard", F.coalesce("next", "next_hour").alias("next"))
+    )
+
+
+def change_feed(messages: DataFrame) -> DataFrame:
+    """What each full snapshot changes in its shard's panel: inserted, updated and deleted records.
+
+    Every usable message is compared with the one before it in the shard, the
+    first with an empty panel. Applying a shard's changes in message order to
+    an empty table gives the records of its last usable message. Records
+    without a sex or year are ignored; of those that repeat a key in a message
+    the last counts. ``change`` is 'insert', 'update' or 'delete'; the figures
+    are the new ones, null for a delete.
+
+    Each record is sent to its own message as new and to the next one as old,
+    and the two meet by message and key. So no shard gathers in one place.
+    """
+    figures = [f for f in NUMERIC_FIELDS if f not in ("kon", "ar")]
+    records = messages.select(F.col("message_id").alias("of"), F.posexplode(decode_records()).alias("position", "record"))
+    record = F.struct("position", *[F.col(f"record.{f}").alias(f) for f in figures])
+    as_new = F.struct("message_id", "snapshot_id", record.alias("new"), F.lit(None).cast(_kind(record, records)).alias("old"))
+    as_old = F.struct("next.message_id", "next.snapshot_id", F.lit(None).cast(_kind(record, records)).alias("new"), record.alias("old"))
+    sides = (
+        records.where("record.kon IS NOT NULL AND record.ar IS NOT NULL")
+        .join(followers(messages), F.col("of") == F.col("message_id"))
+        .select("shard", "record.kon", "record.ar", F.inline(F.array(as_new, as_old)))
+        .where(F.col("message_id").isNotNull())
+    )
+    compared = sides.groupBy("shard", "snapshot_id", "message_id", "kon", "ar").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    same = F.lit(True)
+    for name in figures:
+        same = same & F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}"))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(~same, "update")
+    feed = compared.select("shard", "snapshot_id", "message_id", "kon", "ar", change.alias("change"), *[f"new.{f}" for f in figures])
+    return feed.where(F.col("change").isNotNull())
+
+
+def _kind(column: Column, df: DataFrame) -> T.DataType:
+    return df.select(column.alias("c")).schema["c"].dataType
+
+
 def serving_rows(current: DataFrame) -> DataFrame:
     """Serving rows of the current messages: each record under serving names."""
     return explode_records(current, ["shard", "snapshot_id"]).select(

@@ -180,13 +180,20 @@ def unpack_cells(cells: DataFrame, specs: tuple[DatasetSpec, ...], carry: tuple[
     )
 
 
-def chosen_cells(responses: DataFrame, specs: tuple[DatasetSpec, ...], datasets: tuple[str, ...] | None = None) -> DataFrame:
-    """Named, typed cells of every chosen response (optionally of some datasets)."""
+def chosen_cells(
+    responses: DataFrame, specs: tuple[DatasetSpec, ...], datasets: tuple[str, ...] | None = None, ordered: bool = False
+) -> DataFrame:
+    """Named, typed cells of every chosen response (optionally of some datasets).
+
+    With ``ordered`` they also carry ``fetched_at`` and ``position``, by which
+    one cell comes later than another.
+    """
     if datasets is not None:
         # All fetches of a request share its tag, so this drops whole requests
         # before any body is compared or shuffled.
         responses = responses.where(F.col("dataset").isin(list(datasets)))
-    return unpack_cells(envelope_cells(choose_bodies(responses)), specs)
+    carry = ("request_id", "response_id", "dataset") + ("fetched_at",) * ordered
+    return unpack_cells(envelope_cells(choose_bodies(responses), carry), specs, carry + ("position",) * ordered)
 
 
 def present_datasets(responses: DataFrame, specs: tuple[DatasetSpec, ...]) -> tuple[DatasetSpec, ...]:

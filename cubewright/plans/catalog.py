@@ -6,13 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubewright.plans import cube_jobs, fetch_jobs, panel_jobs, quality_jobs, report_jobs, response_jobs, serving_jobs
+from cubewright.plans import cube_jobs, demography_jobs, fetch_jobs, panel_jobs, quality_jobs, report_jobs, response_jobs, serving_jobs
 from cubewright.streaming import cube_stream, envelope_stream, panel_stream, report_stream, serving_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     cube_jobs,
+    demography_jobs,
     fetch_jobs,
     panel_jobs,
     quality_jobs,

@@ -35,6 +35,11 @@ def cube_latest_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.latest_release(_cube(spark, tables_dir))
 
 
+def cube_figure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure of every cell with its period of validity, to reproduce a report of any past date."""
+    return C.figure_history(_cube(spark, tables_dir))
+
+
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.current_counts(_cube(spark, tables_dir), POPULATION_MEASURE)
 

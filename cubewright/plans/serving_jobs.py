@@ -27,6 +27,11 @@ def poison_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.poison_messages(_messages(spark, tables_dir))
 
 
+def panel_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each panel snapshot in the queue changes, record by record."""
+    return M.change_feed(_messages(spark, tables_dir))
+
+
 def serving_from_messages(messages: DataFrame) -> DataFrame:
     """Serving rows of each shard's newest usable snapshot."""
     return M.serving_rows(M.current_messages(messages))
