@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # An optional sign followed by digits, nothing else ("12", "-3", "+007").
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
@@ -50,13 +51,29 @@ def strip_bom(c: Column | str) -> Column:
     return F.when(c.startswith(BOM), F.substr(c, F.lit(2))).otherwise(c)
 
 
-def one_json_value(c: Column | str) -> Column:
-    """True when the text is a single complete JSON value.
+END = "end_of_text"
 
-    Spark's JSON functions stop at the end of the first value and would accept
-    any text after it.
+
+def json_objects(c: Column | str, fields: T.StructType, options: dict[str, str] | None = None) -> Column:
+    """The objects of the JSON array that makes up the whole text, else null.
+
+    Spark's JSON reader stops at the end of the first value and would accept
+    any text after it. So the text is parsed, once, as the first of two
+    elements, and the second, which holds the text's own hash, must follow.
     """
-    return F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))).eqNullSafe(F.lit(1))
+    text = _col(c)
+    check = F.xxhash64(text).cast("string")
+    both = F.concat(F.lit("["), text, F.lit(f',[{{"{END}":"'), check, F.lit('"}]]'))
+    kind = T.ArrayType(T.ArrayType(T.StructType([*fields.fields, T.StructField(END, T.StringType())])))
+    whole = lambda found: (F.size(found) == 2) & F.get(F.get(found, 1), 0)[END].eqNullSafe(check)
+    # Inside the function the parsed value has a name, so it is computed once.
+    return F.get(F.transform(F.array(F.from_json(both, kind, options)), lambda found: F.when(whole(found), F.get(found, 0))), 0)
+
+
+def json_object(c: Column | str, fields: T.StructType, options: dict[str, str] | None = None) -> Column:
+    """The JSON object that makes up the whole text, else null."""
+    found = json_objects(F.concat(F.lit("["), _col(c), F.lit("]")), fields, options)
+    return F.get(F.transform(F.array(found), lambda objects: F.when(F.size(objects) == 1, F.get(objects, 0))), 0)
 
 
 def case_when_zero(selector: Column | str, code, value: Column | str) -> Column:

@@ -7,33 +7,32 @@ usable snapshot, so replaying or redelivering messages never doubles a total.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cubewright import schemas
-from cubewright.functions.values import one_json_value
+from cubewright.functions.values import json_objects
 
-RECORD_ARRAY = T.ArrayType(schemas.MESSAGE_RECORD)
 NUMERIC_FIELDS = [f for f in schemas.PANEL_FIELDS if f != "region"]
 
 
+def _with_records(value: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a message's records as text: null unless it is a JSON array of objects."""
+    whole = lambda records: F.when(F.forall(records, lambda r: r.isNotNull()), records)
+    return F.get(F.transform(F.array(json_objects(value, schemas.MESSAGE_RECORD)), lambda records: use(whole(records))), 0)
+
+
 def message_shape(value: str = "value") -> Column:
     """'ok' for a non-empty JSON array of objects, 'empty' for ``[]``, else 'invalid'.
 
     Truncated text, text after the array, a bare object, a scalar or an array
     holding anything but objects is 'invalid'. An object may repeat a name.
     """
-    size = F.when(one_json_value(value), F.json_array_length(F.col(value)))
-    objects = F.from_json(F.col(value), "array<map<string, string>>")
-    all_objects = (F.size(objects) == size) & F.forall(objects, lambda o: o.isNotNull())
-    return (
-        F.when(size == 0, F.lit("empty"))
-        .when((size > 0) & F.coalesce(all_objects, F.lit(False)), F.lit("ok"))
-        .otherwise(F.lit("invalid"))
-    )
+    shape = lambda records: F.when(F.size(records) > 0, "ok").when(F.size(records) == 0, "empty").otherwise("invalid")
+    return _with_records(value, shape)
 
 
 def decode_records(value: str = "value") -> Column:
@@ -42,14 +41,8 @@ def decode_records(value: str = "value") -> Column:
     Numbers are read as text and cast, so an absent, null or non-integer field
     becomes null instead of dropping the whole message.
     """
-    parsed = F.from_json(F.when(message_shape(value) == "ok", F.col(value)), RECORD_ARRAY)
-    return F.transform(
-        parsed,
-        lambda r: F.struct(
-            r["region"].alias("region"),
-            *[F.trim(r[f]).try_cast("long").alias(f) for f in NUMERIC_FIELDS],
-        ),
-    )
+    typed = lambda r: F.struct(r["region"].alias("region"), *[F.trim(r[f]).try_cast("long").alias(f) for f in NUMERIC_FIELDS])
+    return _with_records(value, lambda records: F.transform(records, typed))
 
 
 def explode_records(messages: DataFrame, carry: Sequence[str]) -> DataFrame:

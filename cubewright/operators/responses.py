@@ -15,13 +15,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cubewright import schemas
 from cubewright.functions import integer_text, require, strip_bom
-from cubewright.functions.values import BOM, one_json_value
+from cubewright.functions.values import BOM, json_object
 from cubewright.specs import DatasetSpec, by_dataset, key_columns
 
 OK = 200
+# Cells of any kind, so that each can be judged.
+VALIDATED = T.StructType([T.StructField("data", T.ArrayType(T.VariantType()))])
 
 
 def is_ok(status: str = "status") -> Column:
@@ -129,9 +132,7 @@ def envelope_cells(bodies: DataFrame, carry: tuple[str, ...] = ("response_id", "
     ``data`` is missing, null or empty, fails the job. ``position`` is the
     0-based index of the cell in ``data``.
     """
-    text = strip_bom(F.col("body"))
-    data = F.from_json(text, schemas.ENVELOPE, {"mode": "FAILFAST"})["data"]
-    data = F.when(one_json_value(text), data)
+    data = json_object(strip_bom(F.col("body")), schemas.ENVELOPE, {"mode": "FAILFAST"})["data"]
     exploded = bodies.select(*carry, F.posexplode_outer(data).alias("position", "_cell"))
     checked = require(
         exploded,
@@ -141,6 +142,11 @@ def envelope_cells(bodies: DataFrame, carry: tuple[str, ...] = ("response_id", "
     return checked.select(*carry, "position", F.col("_cell.key").alias("key"), F.col("_cell.values").alias("values"))
 
 
+def null_bodies(responses: DataFrame) -> DataFrame:
+    """Successful responses without a body, which have nothing to decode."""
+    return responses.where(is_ok() & F.col("body").isNull()).select("response_id", "request_id", "dataset")
+
+
 def _key_ok(specs: tuple[DatasetSpec, ...]) -> Column:
     expected = by_dataset(specs, lambda s: F.lit(len(s.key_names)))
     return (F.size("key") == expected) & ~F.exists("key", lambda x: x.isNull())
@@ -180,6 +186,22 @@ def unpack_cells(cells: DataFrame, specs: tuple[DatasetSpec, ...], carry: tuple[
     )
 
 
+# The start of a cell's figures in a body's text, if the first is no string.
+BARE_FIGURE = r'"values"\s*+:\s*+\[\s*+[^"\s]'
+
+
+def figures_are_text(body: str = "body") -> Column:
+    """Whether the first figure of every cell is a string, as it should be.
+
+    Read as text, a number looks like a string. Only bodies that may hold a
+    bare number are parsed once more to find out.
+    """
+    first = lambda cell: F.get(F.try_variant_get(cell, "$.values", "array<variant>"), 0)
+    cells = json_object(strip_bom(F.col(body)), VALIDATED)["data"]
+    strings = F.forall(cells, lambda cell: F.schema_of_variant(first(cell)).eqNullSafe("STRING"))
+    return F.when(F.col(body).rlike(BARE_FIGURE), strings).otherwise(True)
+
+
 def chosen_cells(
     responses: DataFrame, specs: tuple[DatasetSpec, ...], datasets: tuple[str, ...] | None = None, ordered: bool = False
 ) -> DataFrame:
@@ -193,7 +215,9 @@ def chosen_cells(
         # before any body is compared or shuffled.
         responses = responses.where(F.col("dataset").isin(list(datasets)))
     carry = ("request_id", "response_id", "dataset") + ("fetched_at",) * ordered
-    return unpack_cells(envelope_cells(choose_bodies(responses), carry), specs, carry + ("position",) * ordered)
+    message = F.concat(F.lit("malformed response cell, its figure is no string: response_id="), F.col("response_id").cast("string"))
+    bodies = require(choose_bodies(responses), figures_are_text(), message)
+    return unpack_cells(envelope_cells(bodies, carry), specs, carry + ("position",) * ordered)
 
 
 def present_datasets(responses: DataFrame, specs: tuple[DatasetSpec, ...]) -> tuple[DatasetSpec, ...]:
@@ -216,12 +240,9 @@ def validate_responses(responses: DataFrame, specs: tuple[DatasetSpec, ...]) ->
     missing, null, not an array or empty), 'bad_key' (a key that is not exactly
     one non-null string per key name of the dataset), 'bad_value' (values
     missing or empty, or a first value that is not an integer string). The
-    body is parsed once into a VARIANT; the check never fails the job and runs
+    body is parsed once, its cells as VARIANTs; the check never fails the job and runs
     row by row before the de-duplication, so bodies never cross a shuffle.
     """
-    text = strip_bom(F.col("body"))
-    doc = F.when(one_json_value(text), F.try_parse_json(text))
-    data = F.try_variant_get(doc, "$.data", "array<variant>")
     expected = by_dataset(specs, lambda s: F.lit(len(s.key_names)))
 
     def good_key(cell: Column) -> Column:
@@ -232,13 +253,17 @@ def validate_responses(responses: DataFrame, specs: tuple[DatasetSpec, ...]) ->
         first = F.get(F.try_variant_get(cell, "$.values", "array<variant>"), 0)
         return (F.schema_of_variant(first) == F.lit("STRING")) & integer_text(F.variant_get(first, "$", "string"))
 
-    problem = (
-        F.when(~is_ok(), F.lit("status"))
-        .when(~F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)), F.lit("invalid_json"))
-        .when(F.coalesce(F.size(data), F.lit(0)) == 0, F.lit("no_data"))
-        .when(~F.forall(data, lambda c: F.coalesce(good_key(c), F.lit(False))), F.lit("bad_key"))
-        .when(~F.forall(data, lambda c: F.coalesce(good_value(c), F.lit(False))), F.lit("bad_value"))
-    )
+    def problem_of(doc: Column) -> Column:
+        data = doc["data"]
+        return (
+            F.when(doc.isNull(), "invalid_json")
+            .when(F.coalesce(F.size(data), F.lit(0)) == 0, "no_data")
+            .when(~F.forall(data, lambda c: F.coalesce(good_key(c), F.lit(False))), "bad_key")
+            .when(~F.forall(data, lambda c: F.coalesce(good_value(c), F.lit(False))), "bad_value")
+        )
+
+    doc = json_object(strip_bom(F.col("body")), VALIDATED)
+    problem = F.when(~is_ok(), "status").otherwise(F.get(F.transform(F.array(doc), problem_of), 0))
     return responses.select(
         "response_id",
         "request_id",

@@ -58,11 +58,13 @@ def test_shapes(spark):
             ("m6", 1, "A", 0, 2, '[{"a":1}, 3]'),
             ("m7", 1, "A", 0, 1, "[null]"),
             ("m8", 1, "A", 0, 1, '[{"a":1}] more'),
+            ("n1", 1, "A", 0, 1, '[{"a":1}]] more'),
+            ("n2", 1, "A", 0, 1, '[{"a":1}],[{"a":1}]'),
             ("m9", 1, "A", 0, 1, '[{"a":1, "a":{"b":[2]}}]'),
         ],
     )
     poison = sorted((r.message_id, r.reason) for r in M.poison_messages(df).collect())
-    assert poison == [("m2", "empty"), *((f"m{n}", "invalid") for n in range(3, 9))]
+    assert poison == [("m2", "empty"), *((f"m{n}", "invalid") for n in range(3, 9)), ("n1", "invalid"), ("n2", "invalid")]
 
 
 def test_newest_usable_snapshot_wins_and_replay_does_not_double(spark):

@@ -212,8 +212,23 @@ def test_validation_names_the_first_problem(spark):
     }
 
 
-def test_text_after_the_body_fails(spark):
-    # A body made up for the test: a whole object, then more text.
-    resp = responses(spark, [(1, 10, "folkmangd", 200, body([(["A", "1", "2000"], ["7"])]) + " more", 0)])
-    with pytest.raises(Exception, match="no data cells"):
+# Bodies made up for the tests: more text behind a whole object, two objects, none, a bare number.
+CELLS = body([(["A", "1", "2000"], ["7"])])
+MALFORMED = [CELLS + " more", CELLS + "] more", CELLS + "]] more", f"{CELLS},{CELLS}", f"{CELLS}],[{CELLS}", "", None, "[]", "7"]
+BARE_NUMBER = CELLS.replace('"7"', "7")
+
+
+@pytest.mark.parametrize("text", [*MALFORMED, BARE_NUMBER])
+def test_malformed_chosen_body_fails(spark, text):
+    resp = responses(spark, [(1, 10, "folkmangd", 200, text, 0)])
+    with pytest.raises(Exception, match="no data cells|MALFORMED|is no string"):
         R.chosen_cells(resp, SPECS).collect()
+
+
+def test_validation_agrees_with_the_panel(spark):
+    repeated = CELLS[:-1] + ', "comments": [{"values": [1]}]}'
+    texts = [*MALFORMED, BARE_NUMBER, repeated, CELLS]
+    resp = responses(spark, [(i, i, "folkmangd", 200, text, 0) for i, text in enumerate(texts)])
+    problems = [r.problem for r in R.validate_responses(resp, SPECS).orderBy("response_id").collect()]
+    assert problems == ["invalid_json"] * len(MALFORMED) + ["bad_value", None, None]
+    assert R.chosen_cells(resp.where(f"response_id > {len(MALFORMED)}"), SPECS).count() == 2
