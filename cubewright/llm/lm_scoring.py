@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 BLOCK_BYTES = 16 << 20
+# Tokens that are looked up at once.
+STEP = 1 << 18
 # Weight of the word frequencies in a state's predictions, in observations.
 PRIOR = 200.0
 # No word contains white space, so a line break can stand for the end of a text.
@@ -34,14 +36,12 @@ def _hashes(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all tokens of some texts in order, ends included, and each text's count."""
     import xxhash
 
-    words: list[bytes] = []
-    sizes = []
+    parts = [np.zeros(0, np.uint64)]
     for text in texts:
-        found = (text.as_py() or "").encode("utf-8", "surrogatepass").translate(LETTERS).split()
-        words += found
+        words = (text.as_py() or "").encode("utf-8", "surrogatepass").translate(LETTERS).split()
         words.append(END)
-        sizes.append(len(found) + 1)
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), np.array(sizes, np.int64)
+        parts.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+    return np.concatenate(parts), np.array([len(part) for part in parts[1:]], np.int64)
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
@@ -54,6 +54,20 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(29)
 
 
+def _find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands, or would stand, among ascending ones.
+
+    A stretch at a time is put in order first: neighbours in memory are then
+    looked up one after the other, and little memory is needed at once.
+    """
+    places = np.empty(len(wanted), np.int32)
+    for start in range(0, len(wanted), STEP):
+        stretch = wanted[start : start + STEP]
+        order = np.argsort(stretch)
+        places[start + order] = np.searchsorted(ordered, stretch[order])
+    return places
+
+
 def corpus_size(training: DataFrame, text: str) -> tuple[int, int]:
     """All tokens and distinct tokens of ``training``, ends of texts included."""
 
@@ -82,25 +96,26 @@ def _unpacked(content: bytes) -> np.ndarray:
 class Automaton:
     """The states and arcs that a block's tokens can reach."""
 
-    def __init__(self, words: np.ndarray, word_counts: np.ndarray, before: np.ndarray, after: np.ndarray, pair_counts: np.ndarray, total: int, distinct: int, prior: float):
-        """``words`` numbers the tokens; pairs ``before, after`` are numbers with their counts."""
+    def __init__(self, word_counts: np.ndarray, arcs: np.ndarray, pair_counts: np.ndarray, total: int, distinct: int, prior: float):
+        """Words are numbered by ``word_counts``; ``arcs`` are ascending, ``before * words + after``."""
         unigram = (word_counts + 1) / (total + distinct + 1)
-        self.root = np.log10(unigram).tolist()
-        self.failure = np.log10(prior / (word_counts + prior)).tolist()
-        seen = pair_counts > 0
-        before, after = before[seen], after[seen]
-        weights = np.log10((pair_counts[seen] + prior * unigram[after]) / (word_counts[before] + prior))
-        self.width = len(words)
-        self.arcs = dict(zip((before * self.width + after).tolist(), weights.tolist()))
-
-    def score(self, tokens: list[int], state: int) -> float:
-        """The log10 probability of ``tokens`` from ``state`` on."""
-        root, failure, arcs, width, total = self.root, self.failure, self.arcs, self.width, 0.0
-        for token in tokens:
-            weight = arcs.get(state * width + token)
-            total += failure[state] + root[token] if weight is None else weight
-            state = token
-        return total
+        self.root = np.log10(unigram)
+        self.failure = np.log10(prior / (word_counts + prior))
+        self.arcs = arcs[pair_counts > 0]
+        before, after = np.divmod(self.arcs, len(word_counts))
+        self.weights = np.log10((pair_counts[pair_counts > 0] + prior * unigram[after]) / (word_counts[before] + prior))
+
+    def walk(self, tokens: np.ndarray, state: int) -> np.ndarray:
+        """The log10 probability of each token on the way through ``tokens`` from ``state`` on."""
+        # Every token leads to its own state, by its arc or over the root.
+        states = np.concatenate(([state], tokens[:-1]))
+        steps = states * len(self.root) + tokens
+        at = _find(self.arcs, steps)
+        held = at < len(self.arcs)
+        held[held] = self.arcs[at[held]] == steps[held]
+        weights = self.failure[states] + self.root[tokens]
+        weights[held] = self.weights[at[held]]
+        return weights
 
 
 RESULT = "n_tokens long, n_known long, base_score double, score double"
@@ -122,13 +137,14 @@ def score_texts(df: DataFrame, key: str, text: str, held_out: Column, prior: flo
     total, distinct = corpus_size(docs.where(~F.col("held_out")), "text")
     borders = (np.arange(1, 2**part_bits, dtype=np.uint64)) << np.uint64(64 - part_bits)
 
-    def keys_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def keys_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         tokens, sizes = _hashes(block["text"])
-        keys, places = np.unique(np.concatenate((tokens, _pairs(tokens))), return_inverse=True)
-        return keys, places, tokens, sizes
+        both = np.concatenate((tokens, _pairs(tokens)))
+        keys = np.unique(both)
+        return keys, _find(keys, both), sizes
 
     def ask(block: pa.Table) -> pa.Table:
-        keys, places, _, sizes = keys_of(block)
+        keys, places, sizes = keys_of(block)
         training = np.repeat(~block["held_out"].to_numpy(), sizes)
         counts = np.bincount(places[np.concatenate((training, training))], minlength=len(keys)).astype("<u4")
         cuts = [0, *np.searchsorted(keys, borders).tolist(), len(keys)]
@@ -152,18 +168,17 @@ def score_texts(df: DataFrame, key: str, text: str, held_out: Column, prior: flo
         return pa.table({"block": part["block"], "part": part["part"], "totals": pa.array(answers, pa.binary())})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, places, tokens, sizes = keys_of(block)
+        _, places, sizes = keys_of(block)
+        words, pairs = places[: len(places) // 2], places[len(places) // 2 :]
         totals = np.concatenate([np.frombuffer(t.as_py(), "<u8") for t in answers.sort_by("part")["totals"]]).astype(np.float64)
-        # Number the distinct tokens, and walk from number to number.
-        found, numbers = np.unique(places[: len(tokens)], return_inverse=True)
-        end = int(numbers[-1])
-        before = np.concatenate(([end], numbers[:-1]))
-        _, first = np.unique(places[len(tokens) :], return_index=True)
-        pair_counts = totals[places[len(tokens) :][first]]
-        model = Automaton(found, totals[found], before[first], numbers[first], pair_counts, total, distinct, prior)
-        counts = totals[places[: len(tokens)]]
+        # Number the distinct words, and walk from number to number.
+        found, tokens = np.unique(words, return_inverse=True)
+        end = int(tokens[-1])
+        arcs, first = np.unique(np.concatenate(([end], tokens[:-1])) * len(found) + tokens, return_index=True)
+        model = Automaton(totals[found], arcs, totals[pairs[first]], total, distinct, prior)
         starts = np.cumsum(sizes) - sizes
-        scores = [model.score(numbers[a : a + n].tolist(), end) for a, n in zip(starts.tolist(), sizes.tolist())]
+        scores = np.add.reduceat(model.walk(tokens, end), starts)
+        counts = totals[words]
         base = np.add.reduceat(np.log10(counts + 1), starts) - sizes * log10(total + distinct + 1)
         return pa.table(
             {
@@ -172,7 +187,7 @@ def score_texts(df: DataFrame, key: str, text: str, held_out: Column, prior: flo
                 "n_tokens": sizes,
                 "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
                 "base_score": base,
-                "score": pa.array(scores, pa.float64()),
+                "score": scores,
             }
         )
 
