@@ -30,6 +30,8 @@ BLOCK_BYTES = 1 << 20
 NORMALISED = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
+# The same words as a pattern.
+WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _normalised(text: str | None) -> bytes:
@@ -256,14 +258,20 @@ def mark_contamination(
     return marked
 
 
-def remove_contamination(docs: DataFrame, items: DataFrame, text: str = "text", most_share: float = 0.2) -> DataFrame:
+def remove_contamination(
+    docs: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", most_share: float = 0.2
+) -> DataFrame:
     """``docs`` without test passages, with ``docs``'s own columns.
 
-    Contaminated spans are cut out of the text. A document that loses more than
-    ``most_share`` of its words goes altogether; one without contamination stays
-    as it is.
+    Spans that repeat a whole window of an item are cut out of the text. A
+    document that loses more than ``most_share`` of its words goes altogether;
+    one without contamination stays as it is. Items shorter than a window are
+    phrases that any text may use, so they are never cut out; only a document
+    that is mostly made of them goes.
     """
-    marked = mark_contamination(docs, items, text, out="__leak")
-    leak = F.col("__leak")
-    heavy = leak["n_hit"] > most_share * leak["n_words"]
-    return marked.where(~heavy).withColumn(text, F.coalesce(leak["cleaned"], F.col(text))).drop("__leak")
+    full = F.regexp_count(item_text, F.lit(WORDS)) >= WINDOW
+    marked = mark_contamination(docs, items.where(full), text, item, item_text, out="__leak")
+    marked = mark_contamination(marked, items.where(~full), text, item, item_text, out="__phrases")
+    share = lambda found, most: F.coalesce(F.col(found)["n_hit"] > most * F.col(found)["n_words"], F.lit(False))
+    kept = marked.where(~share("__leak", most_share) & ~share("__phrases", 0.5))
+    return kept.withColumn(text, F.coalesce(F.col("__leak")["cleaned"], F.col(text))).drop("__leak", "__phrases")

@@ -23,7 +23,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's counts, whether it fails the basic limits, and the verdict."""
-    judged = quality_rules.measure_quality(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    judged = quality_rules.measure_quality(_table(spark, tables_dir, "documents").select("doc_id", "lang", "text"), lang="lang")
     counts = [F.col(f"quality.counts.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     basic = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select("doc_id", *counts, F.col("quality.broken_rules")).select(

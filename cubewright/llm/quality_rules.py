@@ -16,13 +16,21 @@ SPACE = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-# The most frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the be to of and that have with for it is was in on by from as at are this "
-    "le la les de des du et en un une que dans pour est pas qui sur au par "
-    "der die das und den von zu mit sich nicht ist ein eine dem auf für im "
-    "el los las y es con una del se no al lo su"
-).split()
+# Frequent function words by language. In other languages their share says nothing.
+STOP_WORDS = {
+    "en": "the be to of and that have with for it is was in on by from as at are this",
+    "fr": "le la les de des du et en un une que dans pour est pas qui sur au par",
+    "de": "der die das und den von zu mit sich nicht ist ein eine dem auf für im",
+    "es": "el los las y es con una del se no al lo su",
+    "it": "il di che è per non sono della ha nel",
+    "pt": "o os as do da em não para uma com",
+    "nl": "het een van dat niet zijn voor op te aan",
+    "sv": "och att det som på är av för inte har till med om jag ett",
+    "da": "og det at en af til er på ikke som",
+    "no": "og det at en av til er på ikke som",
+    "pl": "i w na z do że się nie to jest o jak po ale za",
+    "ru": "и в не на что с по это как из у за от но к",
+}
 
 
 @dataclass(frozen=True)
@@ -102,7 +110,7 @@ def repeated_words(words: Column) -> Column:
 
 def _counts(text: Column, words: Column, lines: Column) -> Column:
     """The struct of raw counts that the measures divide."""
-    stops = [form for word in dict.fromkeys(STOP_WORDS) for form in (word, word.capitalize())]
+    stops = sorted({form for words in STOP_WORDS.values() for word in words.split() for form in (word, word.capitalize())})
     matching = lambda pattern: F.size(F.filter(lines, lambda line: line.rlike(pattern)))
     counts = {
         "n_words": F.size(words),
@@ -132,36 +140,43 @@ def _measures(c: Column) -> dict[str, Column]:
     }
 
 
-def _verdict(counts: Column, rules: Sequence[Rule]) -> Column:
+def _verdict(counts: Column, rules: Sequence[Rule], lang: Column) -> Column:
     """The counts plus the names of the rules they break."""
+    known = F.coalesce(F.lower(F.left(lang, F.lit(2))).isin(*STOP_WORDS), F.lit(True))
     measures = _measures(counts)
     broken = []
     for rule in rules:
         value = measures[rule.measure]
         low = value < rule.least if rule.least is not None else F.lit(False)
         high = value > rule.most if rule.most is not None else F.lit(False)
-        broken.append(F.when(low | high, F.lit(rule.measure)))
+        fits = known if rule.measure == "stop_word_ratio" else F.lit(True)
+        broken.append(F.when((low | high) & fits, F.lit(rule.measure)))
     return F.struct(counts.alias("counts"), F.array_compact(F.array(*broken)).alias("broken_rules"))
 
 
-def measure_quality(df: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, out: str = "quality") -> DataFrame:
+def measure_quality(
+    df: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, out: str = "quality", lang: str | None = None
+) -> DataFrame:
     """``df`` with a struct column ``out``: ``counts`` and ``broken_rules``.
 
     A document passes when ``broken_rules`` is empty. A null text counts as an
     empty one, which has no words and breaks the length rule. Rows are judged
     one by one, so repeated rows get equal results; an existing column named
-    ``out`` is replaced and all others are kept.
+    ``out`` is replaced and all others are kept. ``lang`` names a column of
+    language codes: the stop-word rule leaves texts in languages that it does
+    not know alone, and judges those without a code.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
+    code = F.col(lang).cast("string") if lang else F.lit(None).cast("string")
     verdict = _let(
         F.struct(content.alias("text"), words_of(content).alias("words"), lines.alias("lines")),
-        lambda x: _let(_counts(x["text"], x["words"], x["lines"]), lambda c: _verdict(c, rules)),
+        lambda x: _let(_counts(x["text"], x["words"], x["lines"]), lambda c: _verdict(c, rules, code)),
     )
     return df.withColumn(out, verdict)
 
 
-def keep_good(df: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+def keep_good(df: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, lang: str | None = None) -> DataFrame:
     """The rows of ``df`` whose text breaks no rule, with ``df``'s own columns."""
-    judged = measure_quality(df, text, rules, "__quality")
+    judged = measure_quality(df, text, rules, "__quality", lang)
     return judged.where(F.size("__quality.broken_rules") == 0).drop("__quality")

@@ -124,7 +124,7 @@ def test_contaminated_spans_go_and_clean_texts_stay(spark, monkeypatch):
     kept = {r.doc_id: r.text for r in decontamination.remove_contamination(table, items).collect()}
     assert kept[0] == long and kept[3] is None and 2 not in kept
     assert kept[1] == f"{long} \n, {long}"
-    assert "short" not in kept[4]
+    assert kept[4] == "A short one here " + long
     marked = lambda: sorted(decontamination.mark_contamination(table, items).collect(), key=lambda r: r.doc_id)
     whole = marked()
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 10)
@@ -215,3 +215,24 @@ def test_digest_of_no_items_is_that_of_an_empty_text(spark, data_root):
 
     rows = jobs.document_contamination(spark, f"{data_root}/odd").where("n_items = 0").select("items_sha256").distinct().collect()
     assert [r.items_sha256 for r in rows] == [hashlib.sha256(b"").hexdigest()]
+
+
+def test_clean_texts_in_other_languages_stay(spark):
+    texts = {
+        "sv": "Det var en kväll i maj och solen stod lågt när vi gick hem från skogen med bär som skulle räcka till kaffet på söndag",
+        "pl": "Wieczorem wróciliśmy do domu z lasu i okazało się że nie było już światła ale sąsiad przyniósł nam świece oraz chleb na kolację",
+        "ru": "Вечером мы вернулись из леса домой и увидели что в окнах не было света но сосед принёс нам свечи хлеб и тёплое молоко к ужину",
+        "fi": "Illalla palasimme metsästä kotiin eikä ikkunoissa ollut enää valoa mutta naapuri toi meille kynttilöitä leipää sekä lämmintä maitoa illalliseksi kun satoi lunta",
+    }
+    table = spark.createDataFrame([(i, lang, text) for i, (lang, text) in enumerate(texts.items())], "doc_id long, lang string, text string")
+    assert quality_rules.keep_good(table, lang="lang").count() == 4
+    assert quality_rules.keep_good(table.drop("lang")).count() == 3
+
+
+def test_short_test_items_are_not_cut_from_ordinary_text(spark):
+    text = GOOD + " Paris was warm and nobody in the city slept"
+    full = "which of these seven rivers runs north through the old harbour town"
+    items = spark.createDataFrame([("a", "Paris"), ("b", "in the city"), ("c", None), ("d", full)], "item_id string, text string")
+    table = docs(spark, text, "Paris, in the city", f"{text} {text} {text} {full}")
+    kept = {r.doc_id: r.text for r in decontamination.remove_contamination(table, items).collect()}
+    assert kept[0] == text and 1 not in kept and "rivers" not in kept[2] and kept[2].count("Paris") == 3
