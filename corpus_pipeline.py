@@ -13,7 +13,7 @@ from cubewright.sources.tables import table_path
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality_rules.keep_good(docs)
+    return quality_rules.keep_good(docs, lang="lang")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
