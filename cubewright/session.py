@@ -50,6 +50,30 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [found.getPath().getName() for found in files.listStatus(folder)] if files.exists(folder) else []
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's text, from any file system Spark reads."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file that readers see whole or not at all; one that exists is an error."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    draft = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.draft")
+    stream = files.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if files.exists(file) or not files.rename(draft, file):
+        raise FileExistsError(f"{path} was written by someone else")
+
+
 def ship_python_code() -> None:
     """Pickle this package's functions and classes by value.
 

@@ -1,45 +1,30 @@
 """Publish messages to a queue from the executors, and read them back.
 
-The writer is a Python data source, so each partition sends its own messages
-with one client; nothing is collected on the Spark driver. Every message gets
-an id derived from its content, which makes a resend (task retry, job rerun)
-deliver the same message instead of a different one: delivery is at least
-once and idempotent.
-
-The bundled transport is a folder queue: one JSON file per message, written
-atomically. It needs no service, so publishing can be tested offline; a
-client for a queue service plugs in as another transport (any picklable
-object with ``send(message_id, record) -> bool``) behind the same writer.
+Every message gets an id derived from its content, so a resend (task retry, job
+rerun) delivers the same message: delivery is at least once and idempotent.
+
+The default queue is a folder on any file system that Spark writes. Spark's own
+JSON writer fills it, so a send is committed as a whole or leaves nothing, and
+messages that are already there are not written again. A client for a queue
+service plugs in as a transport: any picklable object with
+``send(message_id, record) -> bool``, called by a Python data source writer
+once for each message on the executors.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
-import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from cubewright.session import ship_python_code
+from cubewright.session import names_in, ship_python_code
 
 MESSAGE_SCHEMA = "message_id string, shard string, batch int, record_count bigint, value string"
 
 
-def local_path(path: str) -> str:
-    """A folder queue lives on a file system every executor mounts; accept
-    plain paths and ``file:`` URIs, refuse other schemes."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        raise ValueError(f"a folder queue needs a mounted path, not {path!r}")
-    return path
-
-
 def message_id(shard: str | None, batch: int | None, value: str) -> str:
     """A content-derived id: the same message sent twice gets the same id."""
     digest = hashlib.sha256()
@@ -57,32 +42,6 @@ class SentMessages(WriterCommitMessage):
     already_there: int
 
 
-class FolderQueueTransport:
-    """A queue kept as a folder: one JSON file per message, written atomically.
-
-    ``send`` returns False when the message is already there (a resend).
-    """
-
-    def __init__(self, path: str):
-        self.path = local_path(path)
-
-    def send(self, mid: str, record: dict) -> bool:
-        os.makedirs(self.path, exist_ok=True)
-        final = os.path.join(self.path, f"{mid}.json")
-        if os.path.exists(final):
-            return False
-        tmp = os.path.join(self.path, f".{mid}.{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(json.dumps(record))
-        try:
-            os.link(tmp, final)
-            return True
-        except FileExistsError:
-            return False
-        finally:
-            os.remove(tmp)
-
-
 class QueueWriter(DataSourceWriter):
     """Sends each partition's rows through one transport on the executor."""
 
@@ -110,11 +69,7 @@ class QueueWriter(DataSourceWriter):
 
 
 class MessageQueue(DataSource):
-    """``df.write.format("message_queue")``: one message per row through a transport.
-
-    The transport defaults to a folder queue at the ``path`` option;
-    :func:`send_messages` binds any other transport object.
-    """
+    """``df.write.format("message_queue")``: one message per row through a transport."""
 
     transport = None
 
@@ -126,20 +81,19 @@ class MessageQueue(DataSource):
         return MESSAGE_SCHEMA
 
     def writer(self, schema, overwrite: bool) -> QueueWriter:
-        return QueueWriter(self.transport or FolderQueueTransport(self.options["path"]))
+        return QueueWriter(self.transport)
 
 
 def send_messages(messages: DataFrame, queue: str | None = None, transport=None) -> None:
     """Send every row (``shard``, optional ``batch``, ``record_count``, ``value``).
 
-    ``transport`` is any object with ``send(message_id, record) -> bool`` that
-    can be pickled to the executors (a client for a queue service); by
-    default the rows go to the folder queue at ``queue``.
+    Rows go to the folder ``queue``, or through ``transport`` if one is given.
     """
     if transport is None:
         if queue is None:
             raise ValueError("name a queue folder or pass a transport")
-        transport = FolderQueueTransport(queue)
+        _fill_folder(messages, queue)
+        return
     ship_python_code()
 
     class BoundQueue(MessageQueue):
@@ -150,6 +104,19 @@ def send_messages(messages: DataFrame, queue: str | None = None, transport=None)
     messages.write.format("message_queue").mode("append").save()
 
 
+def _fill_folder(messages: DataFrame, queue: str) -> None:
+    """Append the messages that the folder does not hold yet."""
+    batch = F.coalesce("batch", F.lit(1)) if "batch" in messages.columns else F.lit(1)
+    # The same id as :func:`message_id` gives.
+    parts = F.concat(*(F.concat(part, F.lit("\0")) for part in (F.coalesce("shard", F.lit("")), batch.cast("string"), F.col("value"))))
+    named = messages.select(F.sha2(parts, 256).alias("message_id"), "shard", batch.alias("batch"), "record_count", "value")
+    named = named.dropDuplicates(["message_id"])
+    if names_in(messages.sparkSession, queue):
+        named = named.join(read_queue(messages.sparkSession, queue).select("message_id"), "message_id", "left_anti")
+    named.write.mode("append").option("ignoreNullFields", "false").json(queue)
+
+
 def read_queue(spark: SparkSession, queue: str) -> DataFrame:
-    """Messages currently in a folder queue."""
-    return spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", "*.json").option("mode", "FAILFAST").json(queue)
+    """Messages currently in a folder queue, each once even if two senders wrote it."""
+    stored = spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", "*.json").option("mode", "FAILFAST").json(queue)
+    return stored.dropDuplicates(["message_id"])

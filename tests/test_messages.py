@@ -8,7 +8,7 @@ import json
 
 from cubewright import schemas
 from cubewright.operators import messages as M
-from cubewright.sources.queue import read_queue, send_messages
+from cubewright.sources.queue import message_id, read_queue, send_messages
 from tests.helpers import T0
 
 
@@ -110,6 +110,7 @@ def test_queue_send_is_idempotent(spark, tmp_path):
     send_messages(df, queue)
     again = sorted((r.message_id, r.shard, r.value) for r in read_queue(spark, queue).collect())
     assert first == again and len(first) == 2
+    assert [mid for mid, _, _ in first] == sorted(message_id(shard, None, value) for _, shard, value in first)
     assert sorted(r["region"] for _, _, v in first for r in json.loads(v)) == ["A"] * 6 + ["B"] * 6
 
 

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from cubewright import schemas
 from cubewright.sources.cube_api import FolderTransport, HttpTransport, fetch_requests, response_id
 from cubewright.sources.json_records import read_json_records
@@ -56,3 +58,34 @@ def test_resumed_fetch_asks_only_for_pending_requests(spark, data_root, tmp_path
     expected = sorted(r.request_id for r in pending_requests(spark, tables).collect())
     landed = fetch_pending_responses(spark, tables, str(tmp_path / "landing"), FolderTransport(str(tmp_path)), "r2")
     assert sorted(r.request_id for r in landed.collect()) == expected
+
+
+class StoppingTransport:
+    """Answers made up for the test: a line in a folder for each call, and a stop at some requests."""
+
+    def __init__(self, folder, stop_at=()):
+        self.folder, self.stop_at = str(folder), set(stop_at)
+
+    def post(self, request_id, url, payload):
+        if request_id in self.stop_at:
+            raise RuntimeError("stopped")
+        with open(f"{self.folder}/{request_id}", "a") as calls:
+            calls.write("x")
+        return 200, "{}", None
+
+
+def test_a_stopped_fetch_posts_only_the_rest(spark, data_root, tmp_path):
+    from cubewright.plans.fetch_jobs import fetch_cube_responses, fetch_pending_responses
+
+    tables, landing, calls = f"{data_root}/sf0.01", str(tmp_path / "landing"), tmp_path / "calls"
+    calls.mkdir()
+    ids = sorted(r.request_id for r in read_table(spark, tables, "cube_requests").collect())
+    with pytest.raises(Exception, match="stopped"):
+        fetch_cube_responses(spark, tables, landing, StoppingTransport(calls, ids[-1:]), "r1", slice_requests=5)
+    landed = fetch_cube_responses(spark, tables, landing, StoppingTransport(calls), "r1", slice_requests=5)
+    assert sorted(r.request_id for r in landed.collect()) == ids
+    posted = {int(file.name): len(file.read_text()) for file in calls.iterdir()}
+    assert sorted(posted) == ids and 1 in posted.values() and max(posted.values()) <= 2
+    assert sum(posted.values()) < 2 * len(ids)
+    # A later run finds nothing left to fetch.
+    assert fetch_pending_responses(spark, tables, landing, StoppingTransport(calls), "r2").count() == 0
