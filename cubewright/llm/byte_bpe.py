@@ -22,7 +22,7 @@ BEFORE_WORD = re.compile(r" (?=\S)")
 OTHER_SPACE = re.compile(r" (?!\S)")
 # Entries of about 250 bytes. A full cache becomes the old one, whose words move
 # to the new one as they occur again.
-CACHE_WORDS = 350_000
+CACHE_WORDS = 200_000
 # Characters of text whose unseen words are encoded together.
 BLOCK_CHARS = 2_000_000
 # Unseen words that the tokenizer gets as one text.

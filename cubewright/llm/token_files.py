@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubewright.llm import byte_bpe
+from cubewright.llm.storage import written
 
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20
 INDEX_MAGIC = 0x184D2A50
 SEEK_MAGIC = 0x184D2A5E
 # The seek table's last four bytes, which close every file.
@@ -87,47 +88,35 @@ def write_token_files(
     parts = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     end = np.array([end_id], byte_bpe.ID_TYPE).tobytes()
 
-    @F.arrow_udf("struct<frame: binary, size: long, checksum: long>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        import zstandard
-
-        packer, bpe = zstandard.ZstdCompressor(), byte_bpe.load(tokenizer)
-        frames, sizes, checks = [], [], []
-        for ids in bpe.encode(content.as_py() for content in texts):
-            ids += end
-            frames.append(packer.compress(ids))
-            sizes.append(len(ids))
-            checks.append(_checksum(ids))
-        return pa.StructArray.from_arrays(
-            [pa.array(frames, pa.binary()), pa.array(sizes, pa.int64()), pa.array(checks, pa.int64())],
-            ["frame", "size", "checksum"],
-        )
-
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
         from pyspark import TaskContext
 
+        packer, bpe = zstandard.ZstdCompressor(), byte_bpe.load(tokenizer)
         partition, number = TaskContext.get().partitionId(), 0
         keys, frames, held = [], [], 0
         for batch in batches:
-            for name, frame in zip(batch.column(0), batch.column(1)):
-                if frames and held + len(frame["frame"].as_buffer()) > FILE_BYTES:
+            encoded = bpe.encode(content.as_py() for content in batch.column(1))
+            for name, ids in zip(batch.column(0), encoded):
+                ids += end
+                frame = packer.compress(ids)
+                if frames and held + len(frame) > FILE_BYTES:
                     yield pa.record_batch({"file": [pack_file(partition, number, keys, frames)]})
                     number, keys, frames, held = number + 1, [], [], 0
-                row = frame.as_py()
                 keys.append(name.as_py())
-                frames.append((row["frame"], row["size"], row["checksum"]))
-                held += len(row["frame"])
+                frames.append((frame, len(ids), _checksum(ids)))
+                held += len(frame)
         if frames:
             yield pa.record_batch({"file": [pack_file(partition, number, keys, frames)]})
 
     # The key ranges are found by reading the rows once more, so texts are encoded
-    # only after they have been dealt out.
+    # only after they have been dealt out, by the worker that packs the file.
     ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).repartitionByRange(parts, "key")
-    frames = ordered.sortWithinPartitions("key", "text").select("key", encoded("text").alias("frame"))
     # The text writer stores a string's bytes as they are and commits whole files
     # on any file system: one row for each file, closed by the footer.
     (
-        frames.mapInArrow(files, "file binary")
+        ordered.sortWithinPartitions("key", "text")
+        .mapInArrow(files, "file binary")
         .select(F.col("file").cast("string"))
         .write.option("maxRecordsPerFile", 1)
         .option("encoding", "ISO-8859-1")
@@ -152,8 +141,8 @@ def read_token_files(spark: SparkSession, path: str, wanted: Collection[int] | N
                 rows = []
                 for partition, number, position, name, size, raw in unpack_file(content.as_py(), wanted):
                     if raw is not None:
-                        rows.append((partition, number, position, name, size, zlib.crc32(raw), raw))
-                columns = list(zip(*rows))[:width] if rows else [[]] * width
+                        rows.append((partition, number, position, name, size, zlib.crc32(raw), raw)[:width])
+                columns = list(zip(*rows)) if rows else [[]] * width
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names[:width])
 
     schema = "partition int, file int, position int, key long, n_tokens long, ids_crc32 long" + (", ids binary" if ids else "")
@@ -162,7 +151,11 @@ def read_token_files(spark: SparkSession, path: str, wanted: Collection[int] | N
 
 
 def with_starts(documents: DataFrame) -> DataFrame:
-    """``documents`` as read from all files, plus ``start``: the ids stored before each."""
+    """``documents`` as read from all files, plus ``start``: the ids stored before each.
+
+    The files are read once: pass no raw ids, for the rows are written in between.
+    """
+    documents = written(documents, "stored_documents")
     sizes = documents.groupBy("partition", "file").agg(F.sum("n_tokens").alias("size"))
     before = lambda *by: Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)
     ahead = lambda size, window: F.coalesce(F.sum(size).over(window), F.lit(0))
