@@ -221,3 +221,15 @@ def test_projection_equals_a_plain_loop(spark):
     assert found == pytest.approx(plain_projection(people, 2003, 3))
     assert "Python" not in projection._jdf.queryExecution().executedPlan().toString()
     assert D.project_population(cube(spark, rows[:0])).collect() == []
+
+
+def test_age_structure_of_areas_and_country(spark):
+    cell = lambda region, age, text, delivery=1, sex="1": (region, age, "OG", sex, "2000", N1, text, delivery, delivery)
+    rows = [cell("A", "10", "2"), cell("A", "30", " 1"), cell("A", "30", "1", sex="2"), cell("A", "70", "9", 0), cell("A", "70", "..")]
+    rows += [cell("B", "100+", "3"), cell("B", "1", "0"), cell("B", "x", "5"), cell("B", None, "5"), cell("C", "20", "-4")]
+    found = sorted((tuple(r) for r in D.age_structure(cube(spark, rows + rows[:2])).collect()), key=lambda r: r[0] or "")
+    assert found == [
+        (None, 2000, 7, 30, pytest.approx(380 / 7), 250.0),
+        ("A", 2000, 4, 10, 20.0, 100.0),
+        ("B", 2000, 3, 100, 100.0, None),
+    ]
