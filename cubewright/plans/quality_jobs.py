@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cubewright.operators import areas as A
 from cubewright.operators import cube as C
+from cubewright.operators import outliers as O
 from cubewright.operators import responses as R
 from cubewright.sources.tables import read_specs, read_table
 from cubewright.specs import POPULATION_MEASURE
@@ -43,3 +45,15 @@ def panel_cube_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
         (F.col("api_population") - F.col("cube_population")).alias("difference"),
         status.alias("status"),
     )
+
+
+def area_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each area's newest figures have come, and which stage is behind."""
+    names = ("population_cube", "cube_requests", "cube_responses", "panel_messages", "population_data")
+    return A.freshness(*(read_table(spark, tables_dir, name) for name in names))
+
+
+def suspect_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel figures that break with their own time series, to check before publishing."""
+    specs = read_specs(spark, tables_dir)
+    return O.suspect_figures(R.chosen_cells(read_table(spark, tables_dir, "cube_responses"), specs, ordered=True), specs)
