@@ -7,6 +7,8 @@ the operators themselves have the wider interfaces.
 from __future__ import annotations
 
 import os
+import secrets
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -135,9 +137,18 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | Non
     return pseudonyms.pseudonymise(docs, key or pseudonym_key(), found="replaced")
 
 
+@lru_cache(maxsize=1)
+def _random_key() -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key() -> str:
-    """The secret that PSEUDONYM_KEY holds; without one, pseudonyms anyone can reverse."""
-    return os.environ.get("PSEUDONYM_KEY", "not secret")
+    """The secret that PSEUDONYM_KEY holds.
+
+    Without one, a random key serves this process and is then lost: nobody can
+    reverse its pseudonyms, and they link equal values of this process only.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or _random_key()
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import lru_cache
 from hashlib import sha256, shake_256
+from ipaddress import IPv6Address
 from itertools import chain
 from math import isqrt
 
@@ -103,6 +104,43 @@ def _card_places(found: re.Match) -> Iterator[re.Match]:
     yield from ANY_CARD.finditer(text, start, end)
 
 
+# Lengths of account numbers by country; those of other countries end where their groups do.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18,
+    "EE": 20, "ES": 24, "FI": 18, "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IL": 23,
+    "IS": 26, "IT": 27, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MT": 31, "NL": 18, "NO": 15,
+    "PL": 28, "PT": 25, "RO": 24, "SA": 24, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TR": 26, "UA": 29,
+}
+
+
+def _iban_places(found: re.Match) -> Iterator[re.Match]:
+    """The account number without the groups of letters and digits that follow it."""
+    size = IBAN_LENGTHS.get(found[0][:2])
+    whole = size and re.compile(rf"[A-Z0-9](?: ?[A-Z0-9]){{{size - 1}}}(?![A-Za-z0-9])").match(found.string, *found.span())
+    if whole or not size:
+        yield whole or found
+
+
+def _iban(found: re.Match, change: Change) -> str | None:
+    """International bank account numbers keep their country and groups, and valid check digits."""
+    number = found[0].replace(" ", "")
+    country, check, account = number[:2], number[2:4], number[4:]
+    left_over = lambda account, check: int("".join(str(int(c, 36)) for c in account + country + check)) % 97
+    if left_over(account, check) != 1:
+        return None
+    account = _letters(account, change)
+    fresh = iter(f"{country}{98 - left_over(account, '00'):02}{account}")
+    return re.sub(r"\S", lambda _: next(fresh), found[0])
+
+
+def _phone_abroad(found: re.Match, change: Change) -> str:
+    """Phone numbers with a country code keep it and the digit after it."""
+    digits = re.sub(r"\D", "", found["number"])
+    fresh = iter(digits[0] + str(change(int(digits[1:]), 10 ** (len(digits) - 1))).zfill(len(digits) - 1))
+    start = found.start("number") - found.start()
+    return found[0][:start] + re.sub(r"\d", lambda _: next(fresh), found["number"])
+
+
 def _phone(found: re.Match, change: Change) -> str | None:
     """Ten-digit phone numbers.
 
@@ -136,6 +174,15 @@ def _address(found: re.Match, change: Change) -> str | None:
     return ".".join(map(str, change(int.from_bytes(bytes(parts), "big"), 2**32).to_bytes(4, "big")))
 
 
+def _long_address(found: re.Match, change: Change) -> str | None:
+    """Public IPv6 addresses, which share their first three bits."""
+    try:
+        value = int(IPv6Address(found[0]))
+    except ValueError:
+        return None
+    return str(IPv6Address((1 << 125) + change(value - (1 << 125), 1 << 125)))
+
+
 def _social(found: re.Match, change: Change) -> str | None:
     """US social security numbers: area 001-899 but not 666, group 01-99, serial 0001-9999."""
     area, group, serial = (int(p) for p in found[0].split("-"))
@@ -150,7 +197,7 @@ def _social(found: re.Match, change: Change) -> str | None:
 
 
 def _date(found: re.Match, change: Change) -> str | None:
-    """Calendar dates from 1900 to 2099, in the order and with the separator they had."""
+    """Calendar dates from 1900 to 2099, in the order and with the separator and padding they had."""
     order = "ymd" if found["ymd"] else "dmy"
     numbers = list(map(int, re.findall(r"\d+", found[0])))
     if order == "dmy" and numbers[1] > 12:
@@ -163,7 +210,8 @@ def _date(found: re.Match, change: Change) -> str | None:
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
     fresh = FIRST_DAY + timedelta(change((day - FIRST_DAY).days, DAYS))
-    texts = {"y": f"{fresh.year:04}", "m": f"{fresh.month:02}", "d": f"{fresh.day:02}"}
+    width = 2 if len(found[0]) == 10 else 1
+    texts = {"y": f"{fresh.year:04}", "m": f"{fresh.month:0{width}}", "d": f"{fresh.day:0{width}}"}
     return re.search(r"\D", found[0])[0].join(texts[o] for o in order)
 
 
@@ -205,12 +253,22 @@ KINDS = (
         r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)(?P<value>[A-Za-z0-9_+/.~-]{6,})",
         _named,
     ),
+    Kind("account", r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _iban, _iban_places),
+    # Country codes have one to three digits. Only Germany and China have numbers of eleven digits after them.
+    Kind(
+        "phone_abroad",
+        r"(?<![\w+])\+(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+        r"(?:[ .-]?\(0\))?(?P<number>(?:(?<=\+49)|(?<=\+86)|(?<=\(0\)))(?:[ .-]?\d){11}|[ .-]?\(?\d(?:\)?[ .-]?\d){5,9})"
+        r"(?<![ .-]\d)(?![\d-]|\.\d)",
+        _phone_abroad,
+    ),
     Kind("card", r"(?<![\d.-])\d(?:[ -]?\d){12,}(?![\d-]|\.\d)", _card, _card_places),
     Kind("social_security", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
-    Kind("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", _address),
+    Kind("long_address", r"(?<![\w:.])[23][0-9A-Fa-f]{3}:[0-9A-Fa-f:]{2,34}(?<!:)(?![\w:])", _long_address),
+    Kind("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", _address),
     Kind(
         "date",
-        r"(?<![\d./-])(?:(?P<ymd>\d{4}(?P<a>[-/.])\d{2}(?P=a)\d{2})|(?P<dmy>\d{2}(?P<b>[-/.])\d{2}(?P=b)\d{4}))(?![\d/-]|\.\d)",
+        r"(?<![\d./-])(?:(?P<ymd>\d{4}(?P<a>[-/.])\d{2}(?P=a)\d{2})|(?P<dmy>\d{1,2}(?P<b>[-/.])\d{1,2}(?P=b)\d{4}))(?![\d/-]|\.\d)",
         _date,
     ),
     # After +1 or with a bracketed area code any digits are a phone number; others must keep to the numbering plan.
@@ -263,8 +321,8 @@ def _pseudonymiser(key: str) -> Pseudonymiser:
 def pseudonymise(df: DataFrame, key: str, text: str = "text", found: str | None = None) -> DataFrame:
     """``df`` with personal data in ``text`` replaced by pseudonyms made with the secret ``key``.
 
-    Payment cards, phone and social security numbers, IPv4 addresses, dates,
-    e-mail names, access keys and assigned secrets change; numbers that fail
+    Payment cards, bank accounts, phone and social security numbers, IP
+    addresses, dates, e-mail names, access keys and assigned secrets change; numbers that fail
     their format's checks stay as they are. Null texts stay null. With
     ``found`` a map column of that name counts the changed values by kind.
     """

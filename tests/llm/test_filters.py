@@ -156,6 +156,11 @@ def test_permutation_is_one_to_one_and_reversible(size):
         ("+1 (828) 555-0282", "phone", r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}"),
         ("at 98.128.108.35, x", "address", r"at \d+\.\d+\.\d+\.\d+, x"),
         ("on 2020-02-29", "date", r"on (19|20)\d\d-[01]\d-[0-3]\d"),
+        ("on 3/7/1984", "date", r"on \d\d?/\d\d?/(19|20)\d\d"),
+        ("IBAN GB82 WEST 1234 5698 7654 32", "account", r"IBAN GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d"),
+        ("+46 70 123 45 67", "phone_abroad", r"\+46 7\d \d{3} \d\d \d\d"),
+        ("+4915123456789", "phone_abroad", r"\+491\d{10}"),
+        ("2001:db8::7", "long_address", r"[23][0-9a-f]{3}:[0-9a-f:]+"),
         ("ann.b7@mail.example.com", "email", r"[a-z]{3}\.[a-z]\d@mail\.example\.com"),
         ("password=" + "ab1" * 20, "secret", r"password=([a-z]{2}\d){20}"),
     ],
@@ -168,6 +173,30 @@ def test_pseudonyms_keep_the_format(text, kind, shape):
     assert pseudonyms.Pseudonymiser("other")(text)[0] != fresh
 
 
+def test_account_numbers_stay_valid_and_linked():
+    change = pseudonyms.Pseudonymiser("k")
+    for number in ("GB82WEST12345698765432", "DE89370400440532013000", "NO9386011117947", "FR1420041010050500013M02606"):
+        grouped = " ".join(number[i : i + 4] for i in range(0, len(number), 4))
+        fresh, counts = change(number)
+        assert counts == {"account": 1} and fresh != number
+        assert int("".join(str(int(c, 36)) for c in fresh[4:] + fresh[:4])) % 97 == 1
+        for after in ("", " BIC", " 1234 USD", "."):
+            changed, counts = change(grouped + after)
+            assert counts == {"account": 1} and changed.removesuffix(after).replace(" ", "") == fresh and changed.endswith(after)
+    for text in ("GB83 WEST 1234 5698 7654 32", "DE89 3704 0044", "AB12 CDEF GHIJ KLMN"):
+        assert change(text) == (text, {})
+
+
+def test_phones_abroad_are_linked_however_they_are_written():
+    change = pseudonyms.Pseudonymiser("k")
+    digits = lambda text: re.sub(r"\D", "", text.replace("(0)", ""))
+    texts = ["+46701234567", "+46 70 123 45 67", "+46 (0)70-123 45 67", "+46-70-1234567"]
+    assert len({digits(change(text)[0]) for text in texts}) == 1
+    assert change("+33 1 42 68 53 00 5 times")[0] == change("+33 1 42 68 53 00")[0] + " 5 times"
+    for text in ("+46 70", "1+4670123456", "v1.2.3.4", "12:30:45", "a::b", "31/31/1984", "2.0.1"):
+        assert change(text) == (text, {})
+
+
 def test_numbers_written_as_phones_change_whatever_their_codes():
     change = pseudonyms.Pseudonymiser("k")
     texts = ["+1 (017) 555-7713", "(117) 555-7713", "+1 828-055-7713", "+10175557713", "1 (828) 155 7713"]
