@@ -178,3 +178,15 @@ def near_duplicates(
     ids = written(ids, "fingerprint_components")
     return printed.join(ids, F.col("fingerprint") == F.col("of")).select(F.col("key").alias(key), "fingerprint", "component_id")
 
+
+def one_of_each(df: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """One row of each group of near copies: that with the smallest key, a null one only if all are null.
+
+    Equal keys and repeated rows are told apart, so exactly one row stays.
+    """
+    own = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
+    # Written, so that a row has the same number wherever it is read.
+    rows = written(df.withColumn("__own", own), "numbered_documents")
+    groups = near_duplicates(rows, "__own", text)
+    first = groups.where("component_id.row = __own.row").select(F.col("__own.row").alias("__first"))
+    return rows.join(first, F.col("__own.row") == F.col("__first"), "left_semi").select(df.columns)
