@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cubewright.llm import decontamination, jobs, pseudonyms, quality_rules, simhash
-from cubewright.llm.storage import written
 from cubewright.session import job_dir
 from cubewright.sources.tables import table_path
 
@@ -17,13 +15,8 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row of each group of near copies: the one with the smallest doc_id, a null one only if all are null."""
-    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    # Written, so that a row has the same number wherever it is read.
-    rows = written(docs.withColumn("__own", own), "numbered_documents")
-    groups = simhash.near_duplicates(rows, "__own")
-    first = groups.where("component_id.row = __own.row").select(F.col("__own.row").alias("__first"))
-    return rows.join(first, F.col("__own.row") == F.col("__first"), "left_semi").select(docs.columns)
+    """One document of each group of near copies."""
+    return simhash.one_of_each(docs, "doc_id")
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
