@@ -14,10 +14,10 @@ def _towards_least(edges: DataFrame) -> DataFrame:
     """One round: hang each node's larger neighbours, then its smaller ones, on its least."""
     both = edges.union(edges.select("low", "high")).toDF("node", "other")
     least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
-    large = both.join(least, "node").where("other > node").select(F.col("other").alias("node"), "root").distinct()
+    large = both.hint("merge").join(least, "node").where("other > node").select(F.col("other").alias("node"), "root").distinct()
     # Every row now points from a node to a smaller one.
     smallest = large.groupBy("node").agg(F.min("root").alias("least"))
-    small = large.join(smallest, "node")
+    small = large.hint("merge").join(smallest, "node")
     return (
         small.select("node", "least")
         .union(small.where("root > least").select("root", "least"))
@@ -32,8 +32,8 @@ def smallest_reachable(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     ``pairs`` has links ``low < high``; ``nodes`` gives every linked node's
     ``least_key``. Each round replaces the links by fewer and shorter ones of
     the same components, until all of a component hang on its smallest node.
-    Links stay in written tables; only their number and a checksum reach the
-    driver. Without links the result is empty.
+    Links stay in written tables and are joined by shuffles, never broadcast;
+    only their number and a checksum reach the driver. Without links the result is empty.
     """
     edges = pairs.select("high", "low")
     state = None
@@ -46,6 +46,6 @@ def smallest_reachable(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     else:
         raise RuntimeError(f"components did not settle in {MOST_ROUNDS} rounds")
     roots = edges.select(F.col("high").alias("fingerprint"), F.col("low").alias("root"))
-    member = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    member = nodes.hint("merge").join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     labels = member.groupBy("root").agg(F.min("least_key").alias("label"))
-    return member.join(labels, "root").select("fingerprint", "label")
+    return member.hint("merge").join(labels, "root").select("fingerprint", "label")

@@ -142,14 +142,16 @@ def _with_keys(prints: DataFrame, wide: bool) -> DataFrame:
 def similar_pairs(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Pairs ``low < high`` of distinct fingerprints at most ``most_bits`` (up to 3) bits apart.
 
-    ``prints`` has one long column of distinct fingerprints.
+    ``prints`` has one long column of distinct fingerprints. Each becomes up to 48
+    keys, which Spark's size estimate does not know of, so the join is told to
+    shuffle them instead of gathering them in the driver for a broadcast.
     """
     if not 0 <= most_bits <= 3:
         raise ValueError("the keys find fingerprints up to three bits apart")
     left = _with_keys(prints, wide=False).toDF("key", "a")
     right = _with_keys(prints, wide=True).toDF("key", "b")
     near = (left["key"] == right["key"]) & (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)
-    return left.join(right, near).select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
+    return left.hint("merge").join(right, near).select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
 
 
 def near_duplicates(
@@ -169,14 +171,14 @@ def near_duplicates(
     pairs = similar_pairs(classes.select("fingerprint"), most_bits)
     pairs = written(pairs, "similar_fingerprints")
     linked = pairs.select(F.col("low").alias("fingerprint")).union(pairs.select("high")).distinct()
-    labels = smallest_reachable(pairs, linked.join(classes, "fingerprint"))
-    ids = classes.join(labels, "fingerprint", "left").select(
+    labels = smallest_reachable(pairs, linked.hint("merge").join(classes, "fingerprint"))
+    ids = classes.hint("merge").join(labels, "fingerprint", "left").select(
         F.col("fingerprint").alias("of"), F.coalesce("label", "least_key").alias("component_id")
     )
     # From a written table the join alone decides how its rows are dealt, so that
     # Spark can split the rows of one very common fingerprint.
     ids = written(ids, "fingerprint_components")
-    return printed.join(ids, F.col("fingerprint") == F.col("of")).select(F.col("key").alias(key), "fingerprint", "component_id")
+    return printed.hint("merge").join(ids, F.col("fingerprint") == F.col("of")).select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
 def one_of_each(df: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -81,6 +81,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.near_duplicates(docs(spark, "x").limit(0), "doc_id").count() == 0
 
 
+def test_no_table_of_fingerprints_is_broadcast(spark, tmp_path):
+    # A small file, whose fingerprints become many times as many keys.
+    spark.range(1000).write.parquet(f"{tmp_path}/prints")
+    pairs = simhash.similar_pairs(spark.read.parquet(f"{tmp_path}/prints"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().toString()
+
+
 def test_one_row_of_each_group_of_near_copies_stays(spark):
     texts = [" ".join(f"{name}{i}" for i in range(50)) for name in ("a", "b", "c", "d")]
     rows = [(None, texts[0]), (5, texts[1]), (5, texts[1]), (None, texts[2]), (7, texts[2]), (3, texts[2]), (None, texts[3]), (None, texts[3])]
