@@ -191,4 +191,4 @@ def one_of_each(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     rows = written(df.withColumn("__own", own), "numbered_documents")
     groups = near_duplicates(rows, "__own", text)
     first = groups.where("component_id.row = __own.row").select(F.col("__own.row").alias("__first"))
-    return rows.join(first, F.col("__own.row") == F.col("__first"), "left_semi").select(df.columns)
+    return rows.hint("merge").join(first, F.col("__own.row") == F.col("__first"), "left_semi").select(df.columns)

@@ -88,6 +88,11 @@ def test_no_table_of_fingerprints_is_broadcast(spark, tmp_path):
     assert "Broadcast" not in pairs._jdf.queryExecution().toString()
 
 
+def test_choosing_one_of_each_group_broadcasts_no_document_table(spark):
+    kept = simhash.one_of_each(docs(spark, GOOD, GOOD, "another text"), "doc_id")
+    assert "Broadcast" not in kept._jdf.queryExecution().toString() and kept.count() == 2
+
+
 def test_one_row_of_each_group_of_near_copies_stays(spark):
     texts = [" ".join(f"{name}{i}" for i in range(50)) for name in ("a", "b", "c", "d")]
     rows = [(None, texts[0]), (5, texts[1]), (5, texts[1]), (None, texts[2]), (7, texts[2]), (3, texts[2]), (None, texts[3]), (None, texts[3])]
