@@ -6,13 +6,13 @@ A cell can be re-delivered with revised figures, so most questions are asked
 of the *current* release of each cell.
 
 Skew: one area can hold a large share of all rows (it is re-delivered many
-times). Every aggregation here groups by a key that includes the full cell or
-is reduced map-side first (partial aggregation), so no single task ever has
-to hold a hot area's rows.
+times). Rows are dealt by more than the area, or reduced map-side first
+(partial aggregation), so no single task ever has to hold a hot area's rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from cubewright.functions import counted_long, integer_text
 
 CELL_DIMENSIONS = ("region", "alder", "civilstand", "kon", "ar", "measure")
+# What totals over age keep.
+CELL_GROUP = ("region", "civilstand", "kon", "ar")
 
 
 def filter_items(cube: DataFrame, selections: Mapping[str, Iterable[str]]) -> DataFrame:
@@ -53,6 +55,26 @@ def complete_cells(cube: DataFrame, dims: Iterable[str] = CELL_DIMENSIONS) -> Da
     return cube.where(cond)
 
 
+def deal_out(cube: DataFrame, by: Iterable[str] = CELL_GROUP, rows: int = 1_000_000) -> DataFrame:
+    """``cube`` with all rows of a cell in one partition, dealt by a part of the cell's key.
+
+    A raw cube holds few deliveries of each cell, so reducing cells before a
+    shuffle sorts and spills every row and hardly drops any. Dealt first, rows
+    are sorted once, in the partition where the cell is reduced. Neighbours in
+    a partition share most of their codes, which compresses them well, and
+    totals that keep the columns ``by`` need no further shuffle. A much
+    re-delivered area still spreads over its groups.
+
+    Partitions get about ``rows`` rows at most, so that a task sorts them in
+    memory however large the table is. Filter afterwards: Spark moves filters
+    before the shuffle, and counting an unfiltered file reads no column.
+    """
+    partitions = math.ceil(cube.count() / rows)
+    if partitions > int(cube.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return cube.repartition(partitions, *by)
+    return cube.repartition(*by)
+
+
 def latest_release(
     cube: DataFrame,
     dims: Iterable[str] = CELL_DIMENSIONS,
@@ -63,8 +85,9 @@ def latest_release(
 
     Ties on publication time go to the larger delivery id; identical repeated
     rows collapse. Implemented as ``max(struct(order..., carry...))`` per cell,
-    an aggregate that Spark reduces map-side before the shuffle, so a cell
-    re-delivered many times (or a hot area) never concentrates in one task.
+    an aggregate that Spark reduces map-side before a shuffle, so a cell
+    re-delivered many times (or a hot area) never concentrates in one task. For
+    a large cube with few deliveries of a cell, see :func:`deal_out`.
 
     A struct buffer makes this a sort-based aggregate. Area codes share long
     prefixes, so the cell's 64-bit hash leads the grouping key: grouping by
@@ -94,8 +117,8 @@ def figure_history(cube: DataFrame) -> DataFrame:
     deliveries published at the same time the largest id counts, and of several
     texts in one delivery the largest.
 
-    Copies and same-time deliveries are reduced map-side first. What is left of
-    a cell, one row per publication, is read in order without being collected.
+    Copies and same-time deliveries are reduced first. What is left of a cell,
+    one row per publication, is read in order without being collected.
     """
     cell = ["_cell_hash", *CELL_DIMENSIONS]
     hashed = complete_cells(cube).withColumn("_cell_hash", F.xxhash64(*CELL_DIMENSIONS))

@@ -37,7 +37,7 @@ def cube_latest_release(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cube_figure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every figure of every cell with its period of validity, to reproduce a report of any past date."""
-    return C.figure_history(_cube(spark, tables_dir))
+    return C.figure_history(C.deal_out(_cube(spark, tables_dir)))
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:

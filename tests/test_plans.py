@@ -5,9 +5,11 @@ import io
 
 import pytest
 
+from cubewright import schemas
 from cubewright.plans import cube_jobs
 from cubewright.plans.panel_jobs import panel_from_responses
 from cubewright.sources.tables import read_specs, read_table
+from tests.helpers import SPECS, T0
 from tests.test_result_sql import JOBS
 
 # The report arrays are one row by definition; they gather the aggregated,
@@ -81,3 +83,20 @@ def test_bucketed_cube_needs_no_shuffle_for_totals_over_age(spark, data_root):
     bucketed = totals(spark.table("cube_bucketed"))
     assert "Exchange" not in plan_text(bucketed)
     assert_same_rows(bucketed.collect(), totals(cube).collect())
+
+
+CUBE_JOBS = {
+    "cube_figure_history": cube_jobs.cube_figure_history,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CUBE_JOBS))
+def test_cube_rows_are_sorted_once_after_their_shuffle(spark, tmp_path, name):
+    cube = [("A", str(age), "OG", "1", "2000", "BE0101N1", "5", 1, T0) for age in range(5)]
+    specs = [(s.dataset, s.position, s.url, list(s.key_names), list(s.measures), s.pivot_dim, list(s.labels)) for s in SPECS]
+    made = {"population_cube": cube, "cube_responses": [], "dataset_specs": specs}
+    for table, rows in made.items():
+        spark.createDataFrame(rows, schemas.TABLES[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    plan = plan_text(CUBE_JOBS[name](spark, str(tmp_path)))
+    steps = plan[plan.index("population_cube.parquet") :]
+    assert 0 < steps.index(") Exchange") < steps.index(") SortAggregate")
