@@ -41,7 +41,7 @@ def cube_figure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.current_counts(_cube(spark, tables_dir), POPULATION_MEASURE)
+    return C.current_counts(C.deal_out(_cube(spark, tables_dir)), POPULATION_MEASURE)
 
 
 def cube_total_over_age(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def cube_net_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     Summed over ages and every civil-status code; null when no figure of the
     group counts. Figures may be negative.
     """
-    cur = C.current_counts(_cube(spark, tables_dir), NET_CHANGE_MEASURE)
+    cur = C.current_counts(C.deal_out(_cube(spark, tables_dir)), NET_CHANGE_MEASURE)
     totals = C.eliminate_dimensions(cur, ["region", "kon", "ar"], alias="net_change")
     return totals.select(
         "region", F.col("kon").cast("long").alias("kon"), F.col("ar").cast("long").alias("ar"), "net_change"
