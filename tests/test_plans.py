@@ -6,7 +6,7 @@ import io
 import pytest
 
 from cubewright import schemas
-from cubewright.plans import cube_jobs
+from cubewright.plans import cube_jobs, demography_jobs
 from cubewright.plans.panel_jobs import panel_from_responses
 from cubewright.sources.tables import read_specs, read_table
 from tests.helpers import SPECS, T0
@@ -88,6 +88,7 @@ def test_bucketed_cube_needs_no_shuffle_for_totals_over_age(spark, data_root):
 CUBE_JOBS = {
     "cube_figure_history": cube_jobs.cube_figure_history,
     "cube_total_over_age": cube_jobs.cube_total_over_age,
+    "population_gap_estimate": demography_jobs.population_gap_estimate,
 }
 
 
