@@ -32,7 +32,7 @@ def cube_filter_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cube_latest_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per cell, from its latest published delivery."""
-    return C.latest_release(_cube(spark, tables_dir))
+    return C.latest_release(C.deal_out(_cube(spark, tables_dir)))
 
 
 def cube_figure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
