@@ -6,7 +6,7 @@ import io
 import pytest
 
 from cubewright import schemas
-from cubewright.plans import cube_jobs, demography_jobs
+from cubewright.plans import cube_jobs, demography_jobs, quality_jobs
 from cubewright.plans.panel_jobs import panel_from_responses
 from cubewright.sources.tables import read_specs, read_table
 from tests.helpers import SPECS, T0
@@ -93,6 +93,7 @@ CUBE_JOBS = {
     "cube_status_panel": cube_jobs.cube_status_panel,
     "cube_to_serving": cube_jobs.cube_to_serving,
     "cube_latest_release": cube_jobs.cube_latest_release,
+    "panel_cube_reconciliation": quality_jobs.panel_cube_reconciliation,
 }
 
 
