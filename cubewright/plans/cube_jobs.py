@@ -136,11 +136,11 @@ def cube_revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     release come from different deliveries), ``revised_cells`` (re-delivered
     and the counted figure changed, a missing figure counting as a value) and
     ``total_abs_revision`` (sum of |current - first| where both count; 0 if
-    none). One min/max aggregate per cell, reduced map-side, then a
+    none). One min/max aggregate per cell, where its rows meet, then a
     partial-aggregated total per area and year.
     """
     dims = list(C.CELL_DIMENSIONS)
-    cells = C.complete_cells(_cube(spark, tables_dir).where(F.col("measure") == POPULATION_MEASURE))
+    cells = C.complete_cells(C.deal_out(_cube(spark, tables_dir)).where(F.col("measure") == POPULATION_MEASURE))
     release = F.struct("published_at", "delivery_id", "val")
     per_cell = cells.groupBy(F.xxhash64(*dims).alias("_cell_hash"), *dims).agg(
         F.min(release).alias("_first"), F.max(release).alias("_current")
