@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cubewright.operators import cube as C
 from cubewright.operators.report import SEXES, conditional_sum, sort_by_year
-from cubewright.sources.tables import read_table
+from cubewright.sources.tables import read_finely, read_table
 from cubewright.specs import POPULATION_MEASURE
 
 # The panel's civil-status request: OG unmarried, G married, SK divorced;
@@ -20,6 +20,10 @@ def _cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "population_cube")
 
 
+def _dealt_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.deal_out(read_finely(spark, tables_dir, "population_cube"))
+
+
 def cube_filter_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cube rows of the three requested civil statuses and both sexes."""
     return C.filter_items(_cube(spark, tables_dir), {"civilstand": STATUS_ITEMS, "kon": SEX_ITEMS})
@@ -32,16 +36,16 @@ def cube_filter_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cube_latest_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per cell, from its latest published delivery."""
-    return C.latest_release(C.deal_out(_cube(spark, tables_dir)))
+    return C.latest_release(_dealt_cube(spark, tables_dir))
 
 
 def cube_figure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every figure of every cell with its period of validity, to reproduce a report of any past date."""
-    return C.figure_history(C.deal_out(_cube(spark, tables_dir)))
+    return C.figure_history(_dealt_cube(spark, tables_dir))
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.current_counts(C.deal_out(_cube(spark, tables_dir)), POPULATION_MEASURE)
+    return C.current_counts(_dealt_cube(spark, tables_dir), POPULATION_MEASURE)
 
 
 def cube_total_over_age(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +124,7 @@ def cube_net_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     Summed over ages and every civil-status code; null when no figure of the
     group counts. Figures may be negative.
     """
-    cur = C.current_counts(C.deal_out(_cube(spark, tables_dir)), NET_CHANGE_MEASURE)
+    cur = C.current_counts(_dealt_cube(spark, tables_dir), NET_CHANGE_MEASURE)
     totals = C.eliminate_dimensions(cur, ["region", "kon", "ar"], alias="net_change")
     return totals.select(
         "region", F.col("kon").cast("long").alias("kon"), F.col("ar").cast("long").alias("ar"), "net_change"
@@ -140,7 +144,7 @@ def cube_revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     partial-aggregated total per area and year.
     """
     dims = list(C.CELL_DIMENSIONS)
-    cells = C.complete_cells(C.deal_out(_cube(spark, tables_dir)).where(F.col("measure") == POPULATION_MEASURE))
+    cells = C.complete_cells(_dealt_cube(spark, tables_dir).where(F.col("measure") == POPULATION_MEASURE))
     release = F.struct("published_at", "delivery_id", "val")
     per_cell = cells.groupBy(F.xxhash64(*dims).alias("_cell_hash"), *dims).agg(
         F.min(release).alias("_first"), F.max(release).alias("_current")

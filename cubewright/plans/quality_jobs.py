@@ -9,7 +9,7 @@ from cubewright.operators import areas as A
 from cubewright.operators import cube as C
 from cubewright.operators import outliers as O
 from cubewright.operators import responses as R
-from cubewright.sources.tables import read_specs, read_table
+from cubewright.sources.tables import read_finely, read_specs, read_table
 from cubewright.specs import POPULATION_MEASURE
 
 KEYS = ["region", "kon", "ar"]
@@ -27,7 +27,7 @@ def panel_cube_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     specs = read_specs(spark, tables_dir)
     cells = R.chosen_cells(read_table(spark, tables_dir, "cube_responses"), specs, ("folkmangd",))
     api = cells.groupBy(*KEYS).agg(F.sum("value").alias("api_population"), F.lit(True).alias("_in_api"))
-    current = C.current_counts(C.deal_out(read_table(spark, tables_dir, "population_cube")), POPULATION_MEASURE)
+    current = C.current_counts(C.deal_out(read_finely(spark, tables_dir, "population_cube")), POPULATION_MEASURE)
     cube = current.groupBy(*KEYS).agg(F.sum("count").alias("cube_population"), F.lit(True).alias("_in_cube"))
     joined = api.join(cube, KEYS, "full")
     status = (

@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from cubewright import schemas
 from cubewright.plans import cube_jobs, demography_jobs, quality_jobs
@@ -111,3 +112,29 @@ def test_cube_rows_are_sorted_once_after_their_shuffle(spark, tmp_path, name):
     plan = plan_text(CUBE_JOBS[name](spark, str(tmp_path)))
     steps = plan[plan.index("population_cube.parquet") :]
     assert 0 < steps.index(") Exchange") < steps.index(") SortAggregate")
+
+
+@pytest.mark.parametrize("name", ["cube_status_panel"])
+def test_large_cube_files_are_shuffled_by_small_tasks(spark, tmp_path, name):
+    # Figures of 90 digits make a file of about 9 MB, which a session may read in one task.
+    digits = F.concat(*[F.lpad(F.pmod(F.xxhash64("id", F.lit(part)), F.lit(10**18)).cast("string"), 18, "0") for part in range(5)])
+    codes = {"region": "A", "civilstand": "OG", "kon": "1", "ar": "2000", "measure": "BE0101N1"}
+    columns = {**{c: F.lit(code) for c, code in codes.items()}, "alder": F.col("id").cast("string"), "val": digits}
+    columns |= {"delivery_id": F.lit(1).cast("long"), "published_at": F.lit(T0)}
+    rows = spark.range(0, 100_000, 1, 1).withColumns(columns).select(*schemas.TABLES["population_cube"].names)
+    rows.write.parquet(f"{tmp_path}/population_cube.parquet")
+    coarse = {"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"}
+    before = {key: spark.conf.get(key, None) for key in coarse}
+    context = spark.sparkContext
+    try:
+        for key, value in coarse.items():
+            spark.conf.set(key, value)
+        context.setJobGroup(str(tmp_path), name)
+        CUBE_JOBS[name](spark, str(tmp_path)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(str(tmp_path)) for stage in status.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(status.getStageInfo, stages) if info) > 1
