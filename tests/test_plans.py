@@ -114,7 +114,7 @@ def test_cube_rows_are_sorted_once_after_their_shuffle(spark, tmp_path, name):
     assert 0 < steps.index(") Exchange") < steps.index(") SortAggregate")
 
 
-@pytest.mark.parametrize("name", ["cube_status_panel", "cube_to_serving", "cube_national_population"])
+@pytest.mark.parametrize("name", ["cube_status_panel", "cube_to_serving", "cube_national_population", "report_from_cube"])
 def test_large_cube_files_are_shuffled_by_small_tasks(spark, tmp_path, name):
     # Figures of 90 digits make a file of about 9 MB, which a session may read in one task.
     digits = F.concat(*[F.lpad(F.pmod(F.xxhash64("id", F.lit(part)), F.lit(10**18)).cast("string"), 18, "0") for part in range(5)])
