@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import repeat
+from itertools import repeat, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -226,17 +226,36 @@ def _judged(automaton: Automaton, content: str | None, before: dict | None) -> d
     }
 
 
-def _marked(docs: DataFrame, text: str, out: str, automaton: Automaton) -> DataFrame:
-    """One pass of an automaton over all documents, adding to column ``out``."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+def _marked(docs: DataFrame, text: str, automata: dict[str, Automaton]) -> DataFrame:
+    """One pass over all documents, in which each automaton adds to its column.
 
-    @F.arrow_udf(RESULT)
-    def leaks(texts: pa.Array, before: pa.Array) -> pa.Array:
-        rows = (_judged(shared.value, t.as_py(), b.as_py()) for t, b in zip(texts, before))
-        return pa.array(rows, RESULT_ARROW)
+    They share one function, for every further one in a stage would need a
+    Python worker of its own and another copy of the texts.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(list(automata.values()))
+    names = [f"found{number}" for number in range(len(automata))]
+
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: {RESULT}' for name in names)}>")
+    def leaks(texts: pa.Array, *before: pa.Array) -> pa.Array:
+        found = [
+            pa.array((_judged(automaton, t.as_py(), b.as_py()) for t, b in zip(texts, earlier)), RESULT_ARROW)
+            for automaton, earlier in zip(shared.value, before)
+        ]
+        return pa.StructArray.from_arrays(found, names)
 
     # Marked so that Spark never searches again for a filter on the result.
-    return docs.withColumn(out, leaks.asNondeterministic()(F.col(text), F.col(out)))
+    searched = docs.withColumn("__found", leaks.asNondeterministic()(F.col(text), *map(F.col, automata)))
+    return searched.withColumns({out: F.col("__found")[name] for out, name in zip(automata, names)}).drop("__found")
+
+
+def _mark(docs: DataFrame, items: dict[str, DataFrame], text: str, item: str, item_text: str) -> DataFrame:
+    """``docs`` with a column for each set of test items, searched for in the same passes."""
+    marked = docs.withColumns({out: F.lit(None).cast(RESULT) for out in items})
+    passes = zip_longest(*(_blocks(part, item, item_text) for part in items.values()))
+    for number, blocks in enumerate(passes):
+        automata = {out: Automaton.of(block) for out, block in zip(items, blocks) if block is not None}
+        marked = _marked(written(marked, "contamination") if number else marked, text, automata)
+    return marked
 
 
 def mark_contamination(
@@ -252,10 +271,7 @@ def mark_contamination(
     existing column ``out`` is replaced. Test sets beyond one block take one
     pass over the documents for each block, with the rows written in between.
     """
-    marked = docs.withColumn(out, F.lit(None).cast(RESULT))
-    for number, block in enumerate(_blocks(items, item, item_text)):
-        marked = _marked(written(marked, "contamination") if number else marked, text, out, Automaton.of(block))
-    return marked
+    return _mark(docs, {out: items}, text, item, item_text)
 
 
 def remove_contamination(
@@ -270,8 +286,7 @@ def remove_contamination(
     that is mostly made of them goes.
     """
     full = F.regexp_count(item_text, F.lit(WORDS)) >= WINDOW
-    marked = mark_contamination(docs, items.where(full), text, item, item_text, out="__leak")
-    marked = mark_contamination(marked, items.where(~full), text, item, item_text, out="__phrases")
+    marked = _mark(docs, {"__leak": items.where(full), "__phrases": items.where(~full)}, text, item, item_text)
     share = lambda found, most: F.coalesce(F.col(found)["n_hit"] > most * F.col(found)["n_words"], F.lit(False))
     kept = marked.where(~share("__leak", most_share) & ~share("__phrases", 0.5))
     return kept.withColumn(text, F.coalesce(F.col("__leak")["cleaned"], F.col(text))).drop("__leak", "__phrases")

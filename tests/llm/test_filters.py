@@ -144,6 +144,12 @@ def test_contaminated_spans_go_and_clean_texts_stay(spark, monkeypatch):
     assert decontamination.mark_contamination(table, items.limit(0)).where("leak.n_hit > 0").count() == 0
 
 
+def test_passages_and_phrases_are_searched_by_one_python_step(spark):
+    items = spark.createDataFrame([("long", "one two three four five six seven eight nine ten"), ("short", "one two")], "item_id string, text string")
+    plan = decontamination.remove_contamination(docs(spark, "some text"), items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_long_texts_lose_only_their_contaminated_spans(spark):
     passages = [" ".join(f"item{n}word{i}" for i in range(50)) for n in range(5)]
     items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
