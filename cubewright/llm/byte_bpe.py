@@ -15,18 +15,22 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BEFORE_WORD = re.compile(r" (?=\S)")
 OTHER_SPACE = re.compile(r" (?!\S)")
-# Entries of about 250 bytes. A full cache becomes the old one, whose words move
-# to the new one as they occur again.
-CACHE_WORDS = 200_000
-# Characters of text whose unseen words are encoded together.
-BLOCK_CHARS = 2_000_000
+# Entries of about 50 bytes. A full cache keeps only the words of the latest block.
+CACHE_WORDS = 500_000
+# Characters of text that are looked up together.
+BLOCK_CHARS = 8_000_000
 # Unseen words that the tokenizer gets as one text.
 JOINED_WORDS = 100
+# Texts in one call of the tokenizer, which returns about a hundred bytes for each token.
+BATCH_TEXTS = 200
 ID_TYPE = np.dtype("<u4")
 
 
@@ -45,8 +49,9 @@ class ByteBpe:
         added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added)) if added else None
         self.sizes = self.token_bytes()
-        self.known: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
+        # Known words and the bytes of their ids, side by side in compact arrays.
+        self.words = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of every text as little-endian 32-bit integers; none for null or empty."""
@@ -62,34 +67,44 @@ class ByteBpe:
         yield from self._encode_block(block)
 
     def _encode_block(self, block: list[list[str]]) -> Iterator[bytes]:
-        if len(self.known) > CACHE_WORDS:
-            self.known, self.old = {}, self.known
         # What stands before the first such space has no space of its own.
         starts = self._ids([words.pop(0) for words in block])
-        self._learn(set().union(*block).difference(self.known))
-        for start, words in zip(starts, block):
-            yield start + b"".join(map(self.known.__getitem__, words))
+        encoded = self._look_up(pa.array(chain.from_iterable(block), pa.large_string()))
+        _, offsets, ids = encoded.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, block)])].tolist()
+        for start, first, last in zip(starts, ends, ends[1:]):
+            yield start + ids[first:last].to_pybytes() if last > first else start
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, ID_TYPE).tobytes() for e in encoded]
-
-    def _learn(self, words: set[str]) -> None:
-        fresh = list(words.difference(self.old))
-        self.known.update((word, self.old[word]) for word in words.intersection(self.old))
-        self.known.update(zip(fresh, self._word_ids(fresh)))
-
-    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        found = []
+        for at in range(0, len(texts), BATCH_TEXTS):
+            encoded = self.tokenizer.encode_batch_fast(texts[at : at + BATCH_TEXTS], add_special_tokens=False)
+            found += [np.array(e.ids, ID_TYPE).tobytes() for e in encoded]
+        return found
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, after learning those that are new."""
+        at = pc.index_in(words, self.words)
+        unseen = words.filter(at.is_null()).dictionary_encode()
+        at = pc.replace_with_mask(at, at.is_null(), pc.add(unseen.indices, pa.scalar(len(self.words), pa.int32())))
+        self.words = pa.concat_arrays([self.words, unseen.dictionary])
+        self.ids = pa.concat_arrays([self.ids, self._word_ids(unseen.dictionary)])
+        encoded = self.ids.take(at)
+        if len(self.words) > CACHE_WORDS:
+            latest = at.unique()
+            self.words, self.ids = self.words.take(latest), self.ids.take(latest)
+        return encoded
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
         """The ids of each word and the space before it; no token crosses from one word to the next."""
-        joined = [" " + " ".join(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)]
+        texts = words.to_pylist()
+        joined = [" " + " ".join(texts[i : i + JOINED_WORDS]) for i in range(0, len(texts), JOINED_WORDS)]
         ids = b"".join(self._ids(joined))
         token_ends = np.cumsum(self.sizes[np.frombuffer(ids, ID_TYPE)])
-        word_ends = np.cumsum([1 + len(word.encode()) for word in words])
-        start = 0
-        for last in np.searchsorted(token_ends, word_ends).tolist():
-            end = (last + 1) * ID_TYPE.itemsize
-            yield ids[start:end]
-            start = end
+        word_ends = np.cumsum(1 + pc.binary_length(words).to_numpy())
+        ends = (np.searchsorted(token_ends, word_ends) + 1) * ID_TYPE.itemsize
+        offsets = np.concatenate(([0], ends)).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
     def token_bytes(self) -> np.ndarray:
         """How many bytes of text each id stands for.

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from functools import lru_cache
 from math import log10
@@ -39,6 +40,20 @@ def test_cached_encoding_equals_the_tokenizer(tokenizer, monkeypatch):
     assert found == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_known_words_take_little_memory_and_are_not_encoded_again(tokenizer):
+    bpe = byte_bpe.ByteBpe(tokenizer)
+    text = " ".join(map(str, range(300_000)))
+    tracemalloc.start()
+    try:
+        (first,) = bpe.encode([text])
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held - len(first) < 40 * 300_000
+    bpe.tokenizer = plain_tokenizer(tokenizer).from_str('{"model": {"type": "BPE", "vocab": {}, "merges": []}}')
+    assert list(bpe.encode([" " + text[2:]])) == [first[4:]]
+
+
 def test_token_files_return_the_ids_in_key_order(spark, tokenizer, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_BYTES", 200)
     texts = {7: "seven", 3: None, 5: "", 1: "one two " * 50, None: "no key", 9: "café\n" * 9}
