@@ -49,7 +49,7 @@ def test_known_words_take_little_memory_and_are_not_encoded_again(tokenizer):
         held, _ = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()
-    assert held - len(first) < 40 * 300_000
+    assert held - len(first) + bpe.words.nbytes + bpe.ids.nbytes < 60 * 300_000
     bpe.tokenizer = plain_tokenizer(tokenizer).from_str('{"model": {"type": "BPE", "vocab": {}, "merges": []}}')
     assert list(bpe.encode([" " + text[2:]])) == [first[4:]]
 
